@@ -293,3 +293,26 @@ def lstm_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return rmse(lstm_predict(spark, data_dir))
+
+
+# ---- the same results in plain SQL, as independent checks ---------------------
+
+_INTS = [f"TRY_CAST(ball_{i} AS INTEGER)" for i in range(1, 7)]
+
+BALL_FEATURES_SQL = (
+    f"SELECT draw_id, [{', '.join(_INTS)}] AS features FROM power_draws WHERE "
+    + " AND ".join(f"{b} IS NOT NULL" for b in _INTS)
+)
+
+CHRONOLOGICAL_SPLIT_SQL = f"""
+WITH f AS ({BALL_FEATURES_SQL}),
+r AS (SELECT draw_id, row_number() OVER (ORDER BY draw_id) AS row_no, COUNT(*) OVER () AS n FROM f)
+SELECT draw_id, row_no, CASE WHEN row_no <= round_even(n * 0.8, 0) THEN 'train' ELSE 'test' END AS split FROM r
+"""
+
+VALIDATION_SPLIT_SQL = f"""
+WITH s AS ({CHRONOLOGICAL_SPLIT_SQL}),
+t AS (SELECT draw_id, row_number() OVER (ORDER BY row_no) AS k FROM s WHERE split = 'train'),
+w AS (SELECT draw_id, row_number() OVER (ORDER BY draw_id) AS j, COUNT(*) OVER () AS m FROM t WHERE k > 30)
+SELECT draw_id, CASE WHEN j <= floor(m * 0.9) THEN 'fit' ELSE 'validation' END AS role FROM w
+"""

@@ -251,3 +251,31 @@ def sync_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+
+
+# ---- the same results in plain SQL, as independent checks ---------------------
+# Listing pages are regular enough that a pattern finds the first link of the
+# first table body; the jobs themselves parse the markup.
+
+LATEST_DRAW_IDS_SQL = r"""
+WITH p AS (
+  SELECT family,
+         TRY_CAST(trim(regexp_extract(html, '(?s)<tbody[^>]*>.*?<a[^>]*>([^<]*)</a>', 1), E' \t\n\r') AS BIGINT) AS latest
+  FROM listing_pages WHERE http_status = 200 AND html IS NOT NULL
+)
+SELECT family, MAX(latest) AS latest_draw_id FROM p WHERE latest IS NOT NULL GROUP BY family
+"""
+
+MISSING_DRAW_IDS_SQL = f"""
+WITH l AS ({LATEST_DRAW_IDS_SQL}),
+present AS (
+  SELECT 'power' AS family, draw_id FROM power_draws WHERE draw_id IN (SELECT draw_id FROM power_prizes)
+  UNION ALL SELECT 'mega', draw_id FROM mega_draws WHERE draw_id IN (SELECT draw_id FROM mega_prizes)
+  UNION ALL SELECT 'max3dpro', draw_id FROM max3dpro_prizes
+  UNION ALL SELECT 'max3d', draw_id FROM max3d_prizes WHERE draw_id IN (SELECT draw_id FROM max3dplus_prizes)
+),
+ids AS (SELECT l.family, r.range AS draw_id FROM l, range(1, l.latest_draw_id + 1) r)
+SELECT family, draw_id, CASE WHEN length(CAST(draw_id AS VARCHAR)) >= 5 THEN CAST(draw_id AS VARCHAR)
+                             ELSE lpad(CAST(draw_id AS VARCHAR), 5, '0') END AS draw_key
+FROM ids WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.family = ids.family AND p.draw_id = ids.draw_id)
+"""

@@ -12,6 +12,8 @@ stopped without losing or doubling a draw.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,11 @@ def _source(spark: SparkSession, log_path: str, max_files: int | None) -> DataFr
     reader = spark.readStream.schema(SCHEMAS["detail_pages"])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    # A log kept as one file is watched through a pattern in its folder.
+    folder, name = log_path.rstrip("/").rsplit("/", 1)
+    if os.path.isfile(log_path) and name.endswith(".parquet"):
+        reader = reader.option("basePath", folder)
+        log_path = f"{folder}/{name[:-len('.parquet')]}*.parquet"
     return reader.parquet(log_path).filter(F.col("family") == POWER.family)
 
 

@@ -18,6 +18,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lotwise.session import ship_package
+
 _VOID = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
@@ -210,9 +212,13 @@ def _listing_first_link_udf(html: pd.Series) -> pd.Series:
 
 def page_fragments(html: Column) -> Column:
     """Struct of raw fragments of a result page (see `FRAGMENTS`)."""
-    return _detail_fragments_udf(html)
+    ship_package()
+    # Marked non-deterministic so the optimizer neither pushes filters on the
+    # result below a repartition nor copies the call: each page is parsed once.
+    return _detail_fragments_udf.asNondeterministic()(html)
 
 
 def first_link_text(html: Column) -> Column:
     """Raw text of a listing page's first link in its first table body."""
-    return _listing_first_link_udf(html)
+    ship_package()
+    return _listing_first_link_udf.asNondeterministic()(html)

@@ -23,7 +23,7 @@ from lotwise.functions import lstm
 from lotwise.functions.text import int_or_null
 from lotwise.games import BALLS
 from lotwise.operators.ordering import numbered
-from lotwise.session import work_path
+from lotwise.session import ship_package, work_path
 from lotwise.sources.tables import read_table
 
 N_PREV = 30
@@ -160,6 +160,7 @@ def _gradient_job(df: DataFrame, params: dict[str, np.ndarray]) -> tuple[float,
                 schema=pa.schema([("sse", pa.float64()), ("n", pa.int64()), ("grad", pa.list_(pa.float64()))]),
             )
 
+    ship_package(df.sparkSession)
     parts = df.select("draw_id", "x", "y").mapInArrow(partial, schema).collect()
     total = sum(r["sse"] for r in parts)
     count = sum(r["n"] for r in parts)
@@ -175,6 +176,7 @@ def _loss_job(df: DataFrame, params: dict[str, np.ndarray]) -> float | None:
                 err = lstm.predict(params, x) - y
                 yield pa.RecordBatch.from_pydict({"sse": [float(np.sum(err * err))], "n": [b.num_rows]})
 
+    ship_package(df.sparkSession)
     rows = df.select("draw_id", "x", "y").mapInArrow(partial, "sse double, n long").agg(
         F.sum("sse").alias("sse"), F.sum("n").alias("n")
     ).first()
@@ -254,6 +256,7 @@ def predict(windows_df: DataFrame, params: dict[str, np.ndarray]) -> DataFrame:
                 "actual": y.ravel().astype(np.float64),
             })
 
+    ship_package(windows_df.sparkSession)
     return windows_df.select("draw_id", "x", "y").mapInArrow(
         run, "draw_id bigint, position int, predicted double, actual double"
     )

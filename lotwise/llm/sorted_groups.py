@@ -1,8 +1,10 @@
 """Find equal values by sorting them.
 
-Rows are dealt by sampled ranges of (value, id), sorted where they land, and
-each value is compared with its neighbour.  The id is part of the order, so a
-value that a third of all rows share spreads over many partitions.  A run that
+Rows are dealt by sampled ranges of the value's order, sorted where they land,
+and each value is compared whole with its neighbour.  The order goes by the
+first bytes, then by a hash of the rest, so that the sampled values stay short.
+The id comes last: a value that a third of all rows share spreads over many
+partitions.  A run that
 touches an edge of its partition may go on next door; such runs, two for a
 partition at most, are compared with each other and their totals put together.
 """
@@ -21,6 +23,9 @@ from pyspark.sql import functions as F
 from lotwise.llm.tables import kept
 from lotwise.session import ship_package
 
+#: Leading characters or bytes that order values before a hash does.
+ORDER_LENGTH = 24
+
 
 def _close(rows: pa.RecordBatch, starts: np.ndarray, run: int | None, value: pa.Scalar | None) -> pa.RecordBatch:
     """Rows of whole runs with the largest id and the size of their run.
@@ -82,27 +87,31 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield close_open(True)
 
 
-def sorted_groups(df: DataFrame, value: str, id: str, *more) -> DataFrame:
+def sorted_groups(df: DataFrame, value: str, id: str, *more, singles: bool = True) -> DataFrame:
     """Group rows whose `value` (text or binary, not NULL) is identical.
 
     Returns a row for each row of `df`: id, the columns `more`, keep_id (the
     largest id with that value) and group_size.  `more` are column expressions
-    of `value`, computed after the shuffle.
+    of `value`, computed after the shuffle.  Without `singles`, values that
+    occur once are left out.
     """
     ship_package(df.sparkSession)
     dealt = df.select(F.col(value).alias("value"), F.col(id).cast("long").alias("id"))
-    dealt = dealt.repartitionByRange("value", "id").sortWithinPartitions("value", "id").select("id", "value", *more)
+    order = [F.substring("value", 1, ORDER_LENGTH), F.xxhash64("value")]
+    dealt = dealt.repartitionByRange(*order, "id").sortWithinPartitions(*order, "value", "id").select("id", "value", *more)
     kind = dealt.schema["value"].dataType.simpleString()
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in dealt.schema if f.name != "value")
-    runs = kept(dealt.mapInArrow(_runs, f"{fields}, keep_id long, group_size long, run long, edge {kind}"), "runs")
+    runs = dealt.mapInArrow(_runs, f"{fields}, keep_id long, group_size long, run long, edge {kind}")
+    runs = kept(runs if singles else runs.filter("group_size > 1 OR edge IS NOT NULL"), "runs")
     edges = (
         runs.filter(F.col("edge").isNotNull())
         .groupBy("edge")
         .agg(F.max("keep_id").alias("all_keep"), F.sum("group_size").alias("all_size"), F.collect_list("run").alias("runs"))
         .select("all_keep", "all_size", F.explode("runs").alias("run"))
     )
-    return runs.join(F.broadcast(edges), "run", "left").select(
+    groups = runs.join(F.broadcast(edges), "run", "left").select(
         *[f.name for f in dealt.schema if f.name != "value"],
         F.coalesce("all_keep", "keep_id").alias("keep_id"),
         F.coalesce("all_size", "group_size").alias("group_size"),
     )
+    return groups if singles else groups.filter("group_size > 1")

@@ -33,7 +33,7 @@ from lotwise.session import ship_package
 from lotwise.sources.tables import table_path
 
 #: Words whose ids a Python worker remembers before it starts afresh.
-WORD_CACHE = 800_000
+WORD_CACHE = 200_000
 #: Text up to this character is split by a pattern of plain character sets.
 LAST_FAST_CHAR = 0x52F
 #: The state before any token; the others are named by the token that leads there.

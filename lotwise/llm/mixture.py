@@ -24,7 +24,7 @@ GOLDEN = (5 ** 0.5 - 1) / 2
 #: Words in a slot.  Smaller slots come nearer the targets and make more rows.
 BLOCK_WORDS = 64
 #: Slots, and rows of a source, that one task ranks at a time.
-RANKED = 50_000
+RANKED = 5_000
 #: No source gives more than this many times its words.
 MOST_REPEATS = 3
 

@@ -1,8 +1,8 @@
-"""Connected components of large graphs."""
+"""Connected components of large graphs, and comparing all members of large groups."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.llm.tables import kept
@@ -34,3 +34,20 @@ def components(edges: DataFrame) -> DataFrame:
     members = links.select(F.col("a").alias("id"), F.col("b").alias("component"))
     roots = links.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
     return members.unionByName(roots)
+
+
+def paired_blocks(rows: DataFrame, members: DataFrame, group: str, load: Column) -> DataFrame:
+    """Deal groups out so that every two members of one meet in exactly one task.
+
+    A group is cut by a hash of `id` into blocks of a `load` of about 1; each
+    pair of its blocks, (`first`, `second`), is a task.  A row is in as many of
+    them as its group has blocks, and `own` says which block is its own.
+    `members` has the same groups and loads as `rows`, without large columns.
+    """
+    blocks = members.groupBy(group).agg(F.ceil(F.sum(load)).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    return (
+        rows.join(blocks, group).withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("first", F.least("own", "other")).withColumn("second", F.greatest("own", "other"))
+    )

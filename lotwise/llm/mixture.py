@@ -107,6 +107,7 @@ class Mixture:
 
     def __init__(self, docs: DataFrame, weights: tuple[float, ...], block_words: int = BLOCK_WORDS):
         spark = docs.sparkSession
+        docs = docs.select("doc_id", "source", "size")
         found = docs.groupBy("source").agg(F.sum("size").alias("size")).collect()
         found = sorted(((r["source"], r["size"]) for r in found), key=lambda r: (r[0] is None, (r[0] or "").encode()))
         sizes = {i: size for i, (_, size) in enumerate(found)}

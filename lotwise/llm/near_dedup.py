@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.llm.components import components
+from lotwise.llm.components import components, paired_blocks
 from lotwise.llm.shingles import MinHash, shingles
 from lotwise.llm.sorted_groups import sorted_groups
 from lotwise.llm.tables import kept, read
@@ -148,16 +148,9 @@ def similar_documents(
     groups = components(met.select(F.col("id").alias("a"), F.col("keep_id").alias("b")))
     groups = kept(groups.join(sets.select("id", "size", "copies"), "id"), "groups")
 
-    # Every pair of a group's blocks meets once.
     load = F.col("size") / BLOCK_SHINGLES + 1 / BLOCK_DOCS
-    blocks = groups.groupBy("component").agg(F.ceil(F.sum(load)).cast("int").alias("blocks"))
-    dealt = (
-        groups.join(blocks, "component")
-        .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-        .join(source, "id")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("component", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"), "own", "id", "copies", "text")
-    )
+    dealt = paired_blocks(groups.join(source, "id"), groups, "component", load)
+    dealt = dealt.select("component", "first", "second", "own", "id", "copies", "text")
     key = ["component", "first", "second"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -135,33 +135,33 @@ def pack(rows: DataFrame, group: str, size: str, shards: int | None = None, capa
     the capacity has a shard of its own.  `group` (text or binary) and `size`
     (long) must not be NULL.  Reads `rows` three times, so pass a stored table.
     """
-    total = rows.agg(F.sum(size)).first()[0] or 0
+    columns = [c for c in rows.columns if c != "shard"]
+    items = rows.select(F.struct(*columns).alias("row"), F.col(group).alias("group"), F.col(size).cast("long").alias("size"))
+    total = items.agg(F.sum("size")).first()[0] or 0
     parcel_size = max(1, int((capacity or total / shards) * PARCEL))
     parcels = max(1, math.ceil(total / parcel_size))
-    parcel = F.pmod(F.xxhash64(group), F.lit(parcels))
+    parcel = F.pmod(F.xxhash64("group"), F.lit(parcels))
 
     # A group is large if its rows add up to a parcel, so there are at most `parcels` of them.
-    groups = rows.groupBy(group).agg(F.sum(size).alias("_size"))
-    large = F.col("_size") >= parcel_size
-    items = (
-        groups.groupBy(F.when(large, F.col(group)).alias("_group"), F.when(~large, parcel).alias("_parcel"))
-        .agg(F.sum("_size").alias("_size")).orderBy(F.desc("_size"), "_parcel", "_group").collect()
+    groups = items.groupBy("group").agg(F.sum("size").alias("size"))
+    large = F.col("size") >= parcel_size
+    parts = (
+        groups.groupBy(F.when(large, F.col("group")).alias("whole"), F.when(~large, parcel).alias("parcel"))
+        .agg(F.sum("size").alias("size")).orderBy(F.desc("size"), "parcel", "whole").collect()
     )
-    sizes = [r["_size"] for r in items]
+    sizes = [r["size"] for r in parts]
     place = best_fit_decreasing(sizes, capacity) if capacity else smallest_capacity(sizes, shards)
-    spark = rows.sparkSession
     kind = rows.schema[group].dataType.simpleString()
-    placed = spark.createDataFrame(
-        [(r["_group"], r["_parcel"], shard) for r, shard in zip(items, place)], f"_group {kind}, _parcel long, _shard int"
+    placed = rows.sparkSession.createDataFrame(
+        [(r["whole"], r["parcel"], shard) for r, shard in zip(parts, place)], f"whole {kind}, parcel long, shard int"
     )
-    whole = placed.filter("_group IS NOT NULL").select(F.col("_group"), F.col("_shard").alias("_own"))
-    mixed = placed.filter("_group IS NULL").select("_parcel", F.col("_shard").alias("_mixed"))
+    whole = placed.filter("whole IS NOT NULL").select("whole", F.col("shard").alias("own"))
+    mixed = placed.filter("whole IS NULL").select("parcel", F.col("shard").alias("shared"))
     return (
-        rows.withColumn("_parcel", parcel)
-        .join(F.broadcast(mixed), "_parcel", "left")
-        .join(F.broadcast(whole), F.col(group) == F.col("_group"), "left")
-        .withColumn("shard", F.coalesce("_own", "_mixed"))
-        .drop("_parcel", "_mixed", "_group", "_own")
+        items.withColumn("parcel", parcel)
+        .join(F.broadcast(mixed), "parcel", "left")
+        .join(F.broadcast(whole), F.col("group") == F.col("whole"), "left")
+        .select("row.*", F.coalesce("own", "shared").alias("shard"))
     )
 
 
@@ -171,13 +171,17 @@ def numbered_within(rows: DataFrame, part: str, order: list[Column], name: str)
     Every part is cut by hash into slices of about NUMBERED_ROWS rows, which
     are numbered apart and moved up by the sizes of the slices before them.
     """
-    count = rows.count()
-    slices = max(1, math.ceil(count / NUMBERED_ROWS))
-    cut = rows.withColumn("_slice", F.pmod(F.xxhash64(*order), F.lit(slices)))
-    before = Window.partitionBy(part).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    starts = cut.groupBy(part, "_slice").count().select(part, "_slice", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
-    within = F.row_number().over(Window.partitionBy(part, "_slice").orderBy(*order)) - 1
-    return cut.withColumn("_at", within).join(starts, [part, "_slice"]).withColumn(name, F.col("_start") + F.col("_at")).drop("_slice", "_start", "_at")
+    slices = max(1, math.ceil(rows.count() / NUMBERED_ROWS))
+    columns = [c for c in rows.columns if c != name]
+    cut = rows.select(
+        F.struct(*columns).alias("row"), F.col(part).alias("part"), F.struct(*order).alias("order"),
+        F.pmod(F.xxhash64(*order), F.lit(slices)).alias("slice"),
+    )
+    before = Window.partitionBy("part").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = cut.groupBy("part", "slice").count().select("part", "slice", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    within = F.row_number().over(Window.partitionBy("part", "slice").orderBy("order")) - 1
+    placed = cut.withColumn("at", within).join(starts, ["part", "slice"])
+    return placed.select("row.*", (F.col("start") + F.col("at")).alias(name))
 
 
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:

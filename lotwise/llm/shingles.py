@@ -31,29 +31,33 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def _piece_words(data: bytes) -> np.ndarray:
+def _piece_words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     letters = np.frombuffer(data, np.uint8)
     gaps = np.concatenate(([True], _SPACE[letters], [True]))
     edges = np.flatnonzero(gaps[1:] != gaps[:-1])
     begin, end = edges[::2], edges[1::2]
     power, inverse = _power_tables(len(letters))
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((letters + np.uint64(1)) * power[:len(letters)], dtype=np.uint64)))
-    return mixed((sums[end] - sums[begin]) * inverse[begin])
+    return mixed((sums[end] - sums[begin]) * inverse[begin]), begin
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """A 64-bit hash for each word between ASCII white space, in order."""
-    data = (text or "").encode("utf-8", "surrogatepass")
-    if len(data) <= PIECE:
-        return _piece_words(data) if data else np.empty(0, np.uint64)
-    found, at = [], 0
+def words_at(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash for each word between ASCII white space, and where it begins."""
+    found, begins, at = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], 0
     while at < len(data):
-        stop = at + PIECE
+        stop = min(len(data), at + PIECE)
         while stop < len(data) and not _SPACE[data[stop]]:
             stop += 1
-        found.append(_piece_words(data[at:stop]))
+        hashes, begin = _piece_words(data[at:stop])
+        found.append(hashes)
+        begins.append(begin + at)
         at = stop
-    return np.concatenate(found)
+    return np.concatenate(found), np.concatenate(begins)
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """The hashes of a text's words in order."""
+    return words_at((text or "").encode("utf-8", "surrogatepass"))[0]
 
 
 def shingles(text: str | None, words: int = 5) -> np.ndarray:

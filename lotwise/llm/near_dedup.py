@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from lotwise.llm.components import components, paired_blocks
 from lotwise.llm.shingles import MinHash, shingles
 from lotwise.llm.sorted_groups import sorted_groups
-from lotwise.llm.tables import kept, read
+from lotwise.llm.tables import kept, likely_in, read
 from lotwise.session import ship_package
 
 WORDS = 5
@@ -139,9 +139,9 @@ def similar_documents(
     depth = prefix_length(threshold, trees, target=target)
     signed = kept(signatures(source, words, trees, depth), "signatures")
 
-    equal = sorted_groups(signed, "contents", "id")
-    equal = kept(equal.select("id", F.col("keep_id").alias("set_id"), F.col("group_size").alias("copies")), "equal-sets")
-    sets = equal.filter("id = set_id").select("id", "copies").join(signed, "id")
+    equal = sorted_groups(signed, "contents", "id", carry=("size", "prefixes"))
+    equal = equal.withColumnsRenamed({"keep_id": "set_id", "group_size": "copies"})
+    sets = equal.filter("id = set_id")
 
     prefixes = sets.select("id", F.explode("prefixes").alias("prefix"))
     met = sorted_groups(prefixes, "prefix", "id", singles=False)
@@ -149,7 +149,7 @@ def similar_documents(
     groups = kept(groups.join(sets.select("id", "size", "copies"), "id"), "groups")
 
     load = F.col("size") / BLOCK_SHINGLES + 1 / BLOCK_DOCS
-    dealt = paired_blocks(groups.join(source, "id"), groups, "component", load)
+    dealt = paired_blocks(groups.join(likely_in(source, groups), "id"), groups, "component", load)
     dealt = dealt.select("component", "first", "second", "own", "id", "copies", "text")
     key = ["component", "first", "second"]
 

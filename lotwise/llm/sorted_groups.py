@@ -87,18 +87,18 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield close_open(True)
 
 
-def sorted_groups(df: DataFrame, value: str, id: str, *more, singles: bool = True) -> DataFrame:
+def sorted_groups(df: DataFrame, value: str, id: str, *more, carry: tuple = (), singles: bool = True) -> DataFrame:
     """Group rows whose `value` (text or binary, not NULL) is identical.
 
-    Returns a row for each row of `df`: id, the columns `more`, keep_id (the
+    Returns a row for each row of `df`: id, the columns `carry` and `more`, keep_id (the
     largest id with that value) and group_size.  `more` are column expressions
-    of `value`, computed after the shuffle.  Without `singles`, values that
-    occur once are left out.
+    of `value`, computed after the shuffle; `carry` names columns to take along.
+    Without `singles`, values that occur once are left out.
     """
     ship_package(df.sparkSession)
-    dealt = df.select(F.col(value).alias("value"), F.col(id).cast("long").alias("id"))
+    dealt = df.select(F.col(value).alias("value"), F.col(id).cast("long").alias("id"), *carry)
     order = [F.substring("value", 1, ORDER_LENGTH), F.xxhash64("value")]
-    dealt = dealt.repartitionByRange(*order, "id").sortWithinPartitions(*order, "value", "id").select("id", "value", *more)
+    dealt = dealt.repartitionByRange(*order, "id").sortWithinPartitions(*order, "value", "id").select("id", "value", *carry, *more)
     kind = dealt.schema["value"].dataType.simpleString()
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in dealt.schema if f.name != "value")
     runs = dealt.mapInArrow(_runs, f"{fields}, keep_id long, group_size long, run long, edge {kind}")

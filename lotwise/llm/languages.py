@@ -43,14 +43,18 @@ def _folding() -> np.ndarray:
 def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Runs of one to three folded characters (packed, 21 bits each) and their counts."""
     found, counts = [], []
+    last = np.array([SPACE])   # up to two characters before the piece
     for at in range(0, len(text), PIECE):
         codes = np.frombuffer(text[at:at + PIECE].encode("utf-32-le", "surrogatepass"), np.uint32)
-        folded = np.concatenate(([SPACE], _folding()[codes], [SPACE]))
-        c = folded[np.append(True, (folded[1:] != SPACE) | (folded[:-1] != SPACE))]
-        if len(c) < 3:
+        folded = np.append(_folding()[codes], np.full(int(at + PIECE >= len(text)), SPACE))
+        before = np.append(last[-1], folded[:-1])
+        new = folded[(folded != SPACE) | (before != SPACE)]
+        if not len(new):
             continue
+        c = np.concatenate((last, new))
         pairs = c[:-1] << 21 | c[1:]
-        grams = np.sort(np.concatenate((c[c != SPACE], pairs, pairs[:-1] << 21 | c[2:])))
+        grams = np.sort(np.concatenate((new[new != SPACE], pairs[len(last) - 1:], pairs[:-1] << 21 | c[2:])))
+        last = c[-2:]
         starts = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
         found.append(grams[starts])
         counts.append(np.diff(np.append(starts, len(grams))))

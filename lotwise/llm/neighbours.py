@@ -34,8 +34,9 @@ BRANCHES = 8
 #: Queries whose true neighbours set the number of visits, and the share of them to find.
 CALIBRATED = 200
 RECALL = 0.95
-#: Vectors of one leaf that a task compares at a time.
-PART = 4000
+#: Queries that a task answers together, and vectors that it compares them with, about.
+BLOCK = 1000
+PART = 20_000
 
 
 class Tree:
@@ -147,13 +148,9 @@ FOUND = "query_id long, vec_id long, score double"
 FOUND_ARROW = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
 
-def _found(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> Iterator[pa.RecordBatch]:
-    for at in range(0, len(own), 256):
-        rows = list(nearest(queries[at:at + 256], own[at:at + 256], vectors, ids, k))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.repeat([own[at + q] for q, _, _ in rows], [len(i) for _, i, _ in rows]), pa.int64()),
-             pa.array(np.concatenate([i for _, i, _ in rows]), pa.int64()),
-             pa.array(np.concatenate([s for _, _, s in rows]), pa.float64())], schema=FOUND_ARROW)
+def _rows(own: np.ndarray, ids: list[np.ndarray], scores: list[np.ndarray]) -> pa.RecordBatch:
+    columns = np.repeat(own, [len(i) for i in ids]), np.concatenate(ids), np.concatenate(scores)
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema=FOUND_ARROW)
 
 
 def exact_neighbours(rows: DataFrame, own: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
@@ -162,7 +159,8 @@ def exact_neighbours(rows: DataFrame, own: np.ndarray, queries: np.ndarray, k: i
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                yield from _found(queries, own, _matrix(batch.column("vector")), batch.column("id").to_numpy(), k)
+                near = list(nearest(queries, own, _matrix(batch.column("vector")), batch.column("id").to_numpy(), k))
+                yield _rows(own, [i for _, i, _ in near], [s for _, _, s in near])
 
     return top(rows.select("id", "vector").mapInArrow(compare, FOUND), k)
 
@@ -202,43 +200,81 @@ def neighbours(vectors: DataFrame, queries: Column, k: int = 20, recall: float =
     def leaf_of(column: pa.Array) -> pa.Array:
         return pa.array(shared.value.assign(raised(_matrix(column), longest)), pa.int32())
 
-    @F.arrow_udf("array<int>")
-    def leaves_to_visit(column: pa.Array) -> pa.Array:
-        return pa.array([shared.value.visit(np.append(v, 0), most) for v in _matrix(column)], pa.list_(pa.int32()))
-
-    # A leaf with very many vectors is searched in parts.
     placed = kept(rows.select("id", "vector", leaf_of.asNondeterministic()("vector").alias("leaf")), "leaves")
-    parts = placed.groupBy("leaf").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
-    stored = placed.join(F.broadcast(parts), "leaf").select(
-        "leaf", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int").alias("part"), F.lit(False).alias("asks"), "id", "vector"
+
+    # Queries of neighbouring leaves visit much the same leaves, so they go together.
+    asked = placed.filter(queries)
+    crowd = asked.groupBy("leaf").agg(F.count("*").alias("n"))
+    near = max(1, round(BLOCK * 20 * tree.leaves / count))
+    crowd = crowd.select("leaf", F.floor(F.col("leaf") / near).cast("int").alias("block"), F.ceil(F.col("n") / BLOCK).cast("int").alias("cuts"))
+    cut = F.pmod(F.xxhash64("id"), F.col("cuts")).cast("int")
+    asked = kept(asked.join(F.broadcast(crowd), "leaf").select("block", cut.alias("cut"), "id", "vector"), "queries")
+
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = set()
+            for block, cut, vector in zip(batch.column("block").to_pylist(), batch.column("cut").to_pylist(), _matrix(batch.column("vector"))):
+                found.update((block, cut, leaf) for leaf in shared.value.visit(np.append(vector, 0), most))
+            columns = zip(*sorted(found)) if found else ([], [], [])
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int32()) for c in columns], ["block", "cut", "leaf"])
+
+    visits = asked.select("block", "cut", "vector").mapInArrow(wanted, "block int, cut int, leaf int").distinct()
+    visits = visits.join(placed.groupBy("leaf").agg(F.count("*").alias("n")), "leaf")
+    parts = visits.groupBy("block", "cut").agg(F.ceil(F.sum("n") / PART).cast("int").alias("parts"))
+    visits = kept(visits.join(parts, ["block", "cut"]), "visits")
+    stored = placed.join(visits, "leaf").select(
+        "block", "cut", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int").alias("part"), F.lit(True).alias("stored"), "id", "vector"
     )
-    asking = asked.select("id", "vector", F.explode(leaves_to_visit.asNondeterministic()("vector")).alias("leaf"))
-    asking = asking.join(F.broadcast(parts), "leaf").select(
-        "leaf", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(True).alias("asks"), "id", "vector"
+    asking = asked.join(visits.select("block", "cut", "parts").distinct(), ["block", "cut"]).select(
+        "block", "cut", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(False).alias("stored"), "id", "vector"
     )
-    both = stored.unionByName(asking).repartition("leaf", "part").sortWithinPartitions("leaf", "part", "asks")
+    key = ["block", "cut", "part"]
+    both = stored.unionByName(asking).repartition(*key).sortWithinPartitions(*key, "stored")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for asks, group in groupby(_pieces(batches), lambda p: p[:3]):
-            if not asks[2]:
-                here, pieces = asks[:2], [p[3] for p in group]
-                ids = np.concatenate([p.column("id").to_numpy() for p in pieces])
-                known = np.concatenate([_matrix(p.column("vector")) for p in pieces])
-            elif asks[:2] == here:
-                for *_, piece in group:
-                    yield from _found(_matrix(piece.column("vector")), piece.column("id").to_numpy(), known, ids, k)
+        for _, pieces in groupby(_pieces(batches), lambda p: p[:3]):
+            answers = None
+            asking = []
+            for *_, known, piece in pieces:
+                if not known:
+                    asking.append(piece)
+                    continue
+                answers = answers or Answers(asking, k)
+                answers.compare(piece)
+            if answers:
+                yield answers.found()
 
     return top(both.mapInArrow(search, FOUND), k).select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, bool, pa.RecordBatch]]:
-    """Sorted batches cut where (leaf, part, asks) changes."""
+class Answers:
+    """The best vectors seen so far for each query of a block."""
+
+    def __init__(self, asking: list[pa.RecordBatch], k: int):
+        self.k = k
+        self.own = np.concatenate([p.column("id").to_numpy() for p in asking])
+        self.queries = np.concatenate([_matrix(p.column("vector")) for p in asking])
+        self.best = [(np.empty(0, np.int64), np.empty(0)) for _ in self.own]
+
+    def compare(self, piece: pa.RecordBatch) -> None:
+        ids, vectors = piece.column("id").to_numpy(), _matrix(piece.column("vector"))
+        for q, near, scores in nearest(self.queries, self.own, vectors, ids, self.k):
+            near, scores = np.append(self.best[q][0], near), np.append(self.best[q][1], scores)
+            order = np.lexsort((near, -scores))[:self.k]
+            self.best[q] = near[order], scores[order]
+
+    def found(self) -> pa.RecordBatch:
+        return _rows(self.own, [i for i, _ in self.best], [s for _, s in self.best])
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, int, bool, pa.RecordBatch]]:
+    """Sorted batches cut where (block, cut, part, stored) changes."""
     for batch in batches:
-        keys = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False) for c in ("leaf", "part", "asks")]).astype(int)
+        keys = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False) for c in ("block", "cut", "part", "stored")]).astype(int)
         starts = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1))) if len(keys) else []
         for begin, end in zip(starts, [*starts[1:], len(keys)]):
-            leaf, part, asks = keys[begin].tolist()
-            yield leaf, part, bool(asks), batch.slice(begin, end - begin)
+            block, cut, part, stored = keys[begin].tolist()
+            yield block, cut, part, bool(stored), batch.slice(begin, end - begin)
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

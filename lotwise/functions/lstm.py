@@ -8,12 +8,14 @@ Glorot-uniform input and output kernels, an orthogonal recurrent kernel,
 zero biases except a forget-gate bias of 1.  Training uses Adam.
 
 Spark does the data-parallel part (see `lotwise.plans.forecast`): each task
-computes `gradients` over its share of a batch and the driver adds the
-partial sums and applies `adam_step`.
+trains on its own share of the windows and the weights are averaged once per
+epoch.
 """
 
 from __future__ import annotations
 
+import copy
+
 import numpy as np
 
 PARAMS = ("kernel", "recurrent", "bias", "dense", "dense_bias")
@@ -106,7 +108,7 @@ def gradients(p: dict[str, np.ndarray], x: np.ndarray, y: np.ndarray) -> tuple[f
 
 
 class Adam:
-    """Adam optimiser state kept on the driver (rate 0.001, betas 0.9/0.999, eps 1e-7)."""
+    """Adam optimiser and its state (rate 0.001, betas 0.9/0.999, eps 1e-7)."""
 
     def __init__(self, params: dict[str, np.ndarray], rate: float = 0.001,
                  beta1: float = 0.9, beta2: float = 0.999, eps: float = 1e-7):
@@ -115,6 +117,11 @@ class Adam:
         self.v = {k: np.zeros_like(v) for k, v in params.items()}
         self.t = 0
 
+    def copy(self) -> "Adam":
+        other = copy.copy(self)
+        other.m, other.v = dict(self.m), dict(self.v)
+        return other
+
     def step(self, params: dict[str, np.ndarray], grads: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
         self.t += 1
         lr = self.rate * np.sqrt(1 - self.beta2 ** self.t) / (1 - self.beta1 ** self.t)

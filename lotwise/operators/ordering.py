@@ -12,21 +12,25 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_ROWS = 1 << 20
 
 
-def _bucket_expr(df: DataFrame, key: str, bucket_rows: int) -> Column:
-    """Bucket of each row by ranges of the integer column `key` (NULL keys: -1)."""
-    stats = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    if lo is None:
-        return F.lit(-1).cast("long")
-    buckets = max(1, math.ceil(n / bucket_rows))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    return F.coalesce(F.floor((F.col(key) - F.lit(lo)) / F.lit(width)), F.lit(-1)).cast("long")
+def _bucketed(df: DataFrame, key: str, bucket_rows: int) -> DataFrame:
+    """Add `_bucket`: ranges of the numeric column `key` with about equally many rows (NULL keys: -1).
+
+    The ranges are cut at approximate quantiles, so a few outlying keys do not
+    push all others into one bucket.
+    """
+    buckets = math.ceil(df.count() / bucket_rows)
+    cuts = sorted(set(df.approxQuantile(key, [k / buckets for k in range(1, buckets)], 0.1 / buckets))) if buckets > 1 else []
+    if not cuts:
+        return df.withColumn("_bucket", F.when(F.col(key).isNull(), F.lit(-1)).otherwise(F.lit(0)).cast("long"))
+    split = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=key, outputCol="_range", handleInvalid="keep")
+    return split.transform(df).withColumn("_bucket", F.when(F.col(key).isNull(), F.lit(-1)).otherwise(F.col("_range")).cast("long")).drop("_range")
 
 
 def numbered(
@@ -41,7 +45,7 @@ def numbered(
     `order` must start with the integer column `key` (ascending, NULLs
     first), which decides the buckets.
     """
-    b = df.withColumn("_bucket", _bucket_expr(df, key, bucket_rows))
+    b = _bucketed(df, key, bucket_rows)
     sizes = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_bucket",
@@ -79,7 +83,7 @@ def with_previous(numbered_df: DataFrame, value: str, out: str, row_no: str = "r
 
 def running_total(df: DataFrame, key: str, amount: str, out: str, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Add `out`, the sum of `amount` over rows with a smaller `key` (keys unique)."""
-    b = df.withColumn("_bucket", _bucket_expr(df, key, bucket_rows))
+    b = _bucketed(df, key, bucket_rows)
     totals = b.groupBy("_bucket").agg(F.sum(amount).alias("_t"))
     offsets = totals.select(
         "_bucket",

@@ -185,14 +185,24 @@ def rejects_log(classified: DataFrame) -> DataFrame:
 
 
 def page_rows(classified: DataFrame, family: str) -> DataFrame:
-    """Typed content of each valid page of one family.
+    """Content of each valid page of one family.
 
-    Columns: family, draw_id, fetch_id, fetched_at, draw_date, balls (array of
-    six two-digit texts), ball_special, prizes (array of row_pos, prize,
-    number_of_prizes, prize_value, results).
+    Columns: family, draw_id, fetch_id, fetched_at and those of `page_content`.
     """
-    frag = F.col("frag")
     valid = classified.filter((F.col("family") == family) & F.col("reason").isNull())
+    return valid.select("family", "draw_id", "fetch_id", "fetched_at", page_content(family).alias("content")).select(
+        "family", "draw_id", "fetch_id", "fetched_at", "content.*"
+    )
+
+
+def page_content(family: str) -> Column:
+    """Struct with what a classified page of `family` says.
+
+    Fields: draw_date, balls (array of six two-digit texts), ball_special,
+    prizes (array of row_pos, prize, number_of_prizes, prize_value, results).
+    Amounts stay text until `prize_rows` gives them their column's type.
+    """
+    frag = F.col("frag")
     if family in ("power", "mega"):
         digits = F.regexp_extract(F.col("ball_text"), r"^([0-9]{12})", 1)
         balls = F.array(*[F.substring(digits, 2 * i + 1, 2) for i in range(6)])
@@ -205,8 +215,8 @@ def page_rows(classified: DataFrame, family: str) -> DataFrame:
             lambda r: F.struct(
                 r["row_pos"].alias("row_pos"),
                 translate_label(r["label"]).alias("prize"),
-                r["count_text"].try_cast("int").alias("number_of_prizes"),
-                r["value_text"].try_cast("bigint").alias("prize_value"),
+                r["count_text"].alias("number_of_prizes"),
+                r["value_text"].alias("prize_value"),
                 F.array().cast("array<string>").alias("results"),
             ),
         )
@@ -218,15 +228,18 @@ def page_rows(classified: DataFrame, family: str) -> DataFrame:
             lambda r: F.struct(
                 r["row_pos"].alias("row_pos"),
                 r["label"].alias("prize"),
-                r["count_text"].try_cast("int").alias("number_of_prizes"),
-                r["value_text"].try_cast("bigint").alias("prize_value"),
+                r["count_text"].alias("number_of_prizes"),
+                r["value_text"].alias("prize_value"),
                 r["results"].alias("results"),
             ),
         )
-    return valid.select(
-        "family", "draw_id", "fetch_id", "fetched_at", "draw_date",
-        balls.alias("balls"), special.alias("ball_special"), prizes.alias("prizes"),
-    )
+    return F.struct("draw_date", balls.alias("balls"), special.alias("ball_special"), prizes.alias("prizes"))
+
+
+def whole_number(digits: Column, kind: str) -> Column:
+    """A text of digits as a number; one that `kind` can't hold stops the job."""
+    number = digits.try_cast(kind)
+    return F.when(number.isNull() & digits.isNotNull(), F.raise_error(F.concat(digits, F.lit(f" does not fit {kind}")))).otherwise(number)
 
 
 def newest_valid(rows: DataFrame) -> DataFrame:
@@ -237,14 +250,14 @@ def newest_valid(rows: DataFrame) -> DataFrame:
     return rows.groupBy("family", "draw_id").agg(best.alias("p")).select("family", "draw_id", "p.*")
 
 
-def draw_rows(chosen: DataFrame, game: Game) -> DataFrame:
-    """Draw rows of a ball game from chosen pages."""
+def draw_rows(chosen: DataFrame, game: Game, *more: str) -> DataFrame:
+    """Draw rows of a ball game from chosen pages, with the columns `more`."""
     cols = [F.col("draw_id"), F.col("draw_date")] + [
         F.col("balls")[i].alias(f"ball_{i + 1}") for i in range(6)
     ]
     if game.has_special:
         cols.append(F.col("ball_special"))
-    return chosen.select(*cols)
+    return chosen.select(*cols, *more)
 
 
 def prize_rows(chosen: DataFrame, game: Game) -> DataFrame:
@@ -257,6 +270,8 @@ def prize_rows(chosen: DataFrame, game: Game) -> DataFrame:
     rows = chosen.select("draw_id", "draw_date", F.explode("prizes").alias("p")).select(
         "draw_id", "draw_date", "p.*"
     )
+    rows = rows.withColumn("number_of_prizes", whole_number(F.col("number_of_prizes"), "int"))
+    rows = rows.withColumn("prize_value", whole_number(F.col("prize_value"), "bigint"))
     if not game.is_ball_game:
         rows = rows.filter(F.col("row_pos") >= game.first_row)
         if game.last_row is not None:

@@ -197,70 +197,58 @@ def _inverse_normal_scalar(p: float) -> float:
     return NormalDist().inv_cdf(p)
 
 
-def shapiro_wilk(df: DataFrame, value: str, alpha: float = 0.05, bucket_rows: int = 1 << 20) -> DataFrame:
+def shapiro_wilk(df: DataFrame, value: str, alpha: float = 0.05, chunk: int = 1 << 16) -> DataFrame:
     """Shapiro-Wilk W and p-value by Royston's approximation (AS R94, 1995).
 
-    The i-th order statistic is found without sorting the rows: value
-    counts give each distinct value a rank interval, the ranks 1..n are
-    generated in parallel with `spark.range`, and a bucketed equi-join
-    matches each rank to its interval.  Weights a_i come from the expected
-    normal order statistics m_i = inverse_normal((i - 3/8) / (n + 1/4)).
+    The i-th order statistic is found without sorting the rows: value counts
+    give each distinct value an interval of ranks, which is cut into chunks and
+    spread out.  One pass over the ranks then adds up what W needs, with the
+    expected normal order statistics m_i = inverse_normal((i - 3/8) / (n + 1/4)).
     Returns one row (n, w, p_value, is_normal), or none when n < 3 or all
     values are equal.  `value` must be integral.
     """
     spark = df.sparkSession
-    vc = value_counts(df, value).withColumn("v", F.col("v").cast("long"))
-    head = vc.agg(F.sum("c").alias("n"), F.sum(F.col("c") * F.col("v")).alias("sx"),
-                  F.min("v").alias("lo"), F.max("v").alias("hi")).first()
-    n = head["n"] or 0
-    empty = spark.createDataFrame([], "n bigint, w double, p_value double, is_normal boolean")
-    if n < 3 or head["lo"] == head["hi"]:
-        return empty
-    mean = head["sx"] / n
-
-    # Expected normal order statistics and their sum of squares.
-    ranks = spark.range(1, n + 1).withColumnRenamed("id", "i")
-    m = inverse_normal((F.col("i") - F.lit(0.375)) / F.lit(n + 0.25))
-    ssq = ranks.select(F.sum(m * m).alias("s")).first()["s"]
-    m_n = _inverse_normal_scalar((n - 0.375) / (n + 0.25))
-    m_n1 = _inverse_normal_scalar((n - 1 - 0.375) / (n + 0.25))
-    u = 1.0 / math.sqrt(n)
+    counts = value_counts(df, value).withColumn("v", F.col("v").cast("long")).persist()
+    c, v = (F.col(name).cast("decimal(38,0)") for name in "cv")
+    head = counts.agg(F.sum(c).alias("n"), F.sum(c * v).alias("sx"), F.sum(c * v * v).alias("sxx")).first()
+    n = int(head["n"] or 0)
+    spread = n * int(head["sxx"]) - int(head["sx"]) ** 2 if n else 0
+    if n < 3 or not spread:
+        counts.unpersist()
+        return spark.createDataFrame([], "n bigint, w double, p_value double, is_normal boolean")
+
+    last = F.col("s") + F.col("c")
+    ranks = (
+        running_total(counts, "v", "c", "s")
+        .select("v", last.alias("last"), F.explode(F.sequence(F.col("s") + 1, last, F.lit(chunk))).alias("first"))
+        .repartition("v", "first")
+        .select("v", F.explode(F.sequence("first", F.least("last", F.col("first") + chunk - 1))).alias("i"))
+    )
+    m, i = inverse_normal((F.col("i") - F.lit(0.375)) / F.lit(n + 0.25)), F.col("i")
+    ends = {"x1": 1, "x2": 2, "y2": n - 1, "y1": n}
+    sums = ranks.select("i", "v", m.alias("m")).agg(
+        F.sum(F.col("m") * F.col("m")).alias("mm"), F.sum(F.col("m") * F.col("v")).alias("mv"),
+        *[F.max(F.when(i == at, F.col("v"))).alias(name) for name, at in ends.items()],
+    ).first()
+    counts.unpersist()
+
+    outer, inner = sums["y1"] - sums["x1"], sums["y2"] - sums["x2"]
     if n == 3:
-        a_n, a_n1, phi = math.sqrt(0.5), None, None
+        total = math.sqrt(0.5) * outer
     else:
-        a_n = m_n / math.sqrt(ssq) + _poly_at(_C1, u)
+        m1, m2 = (_inverse_normal_scalar((n - k - 0.375) / (n + 0.25)) for k in (0, 1))
+        mm, mv, u = sums["mm"], sums["mv"], 1 / math.sqrt(n)
+        a1 = m1 / math.sqrt(mm) + _poly_at(_C1, u)
+        total, rest, scale = a1 * outer, mv - m1 * outer, 1 - 2 * a1 ** 2
+        mm -= 2 * m1 ** 2
         if n > 5:
-            a_n1 = m_n1 / math.sqrt(ssq) + _poly_at(_C2, u)
-            phi = (ssq - 2 * m_n ** 2 - 2 * m_n1 ** 2) / (1 - 2 * a_n ** 2 - 2 * a_n1 ** 2)
-        else:
-            a_n1 = None
-            phi = (ssq - 2 * m_n ** 2) / (1 - 2 * a_n ** 2)
-    i = F.col("i")
-    if n == 3:
-        weight = F.when(i == 3, F.lit(a_n)).when(i == 1, F.lit(-a_n)).otherwise(F.lit(0.0))
-    else:
-        weight = m / F.lit(math.sqrt(phi))
-        if a_n1 is not None:
-            weight = F.when(i == n - 1, F.lit(a_n1)).when(i == 2, F.lit(-a_n1)).otherwise(weight)
-        weight = F.when(i == n, F.lit(a_n)).when(i == 1, F.lit(-a_n)).otherwise(weight)
-
-    # Rank intervals of the distinct values, cut at rank-bucket borders.
-    starts = running_total(vc, "v", "c", "s")
-    width = max(1, bucket_rows)
-    intervals = starts.select(
-        "v", (F.col("s") + 1).alias("first"), (F.col("s") + F.col("c")).alias("last"),
-        F.explode(F.sequence(F.floor(F.col("s") / width), F.floor((F.col("s") + F.col("c") - 1) / width)))
-        .alias("bucket"),
-    )
-    ordered = ranks.withColumn("bucket", F.floor((F.col("i") - 1) / width)).join(intervals, "bucket").filter(
-        (F.col("i") >= F.col("first")) & (F.col("i") <= F.col("last"))
-    )
-    num = ordered.agg(F.sum(weight * F.col("v")).alias("num")).withColumn("_g", F.lit(0))
-    ss = vc.agg(F.sum(F.col("c") * F.pow(F.col("v") - F.lit(mean), 2)).alias("ss")).withColumn("_g", F.lit(0))
-    w = F.least(F.lit(1.0), F.pow(F.col("num"), 2) / F.col("ss"))
-    return num.join(ss, "_g").select(F.lit(n).cast("bigint").alias("n"), w.alias("w")).select(
-        "n", "w", _shapiro_p(F.col("w"), n).alias("p_value")
-    ).withColumn("is_normal", F.col("p_value") >= F.lit(alpha))
+            a2 = m2 / math.sqrt(sums["mm"]) + _poly_at(_C2, u)
+            total, rest, scale = total + a2 * inner, rest - m2 * inner, scale - 2 * a2 ** 2
+            mm -= 2 * m2 ** 2
+        total += rest / math.sqrt(mm / scale)
+    w = min(1.0, total ** 2 / (spread / n))
+    found = spark.range(1).select(F.lit(n).cast("bigint").alias("n"), F.lit(w).alias("w"))
+    return found.withColumn("p_value", _shapiro_p(F.col("w"), n)).withColumn("is_normal", F.col("p_value") >= F.lit(alpha))
 
 
 def _shapiro_p(w: Column, n: int) -> Column:

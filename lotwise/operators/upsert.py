@@ -51,6 +51,12 @@ def upsert_draws(target: DataFrame, batch: DataFrame, game: Game) -> DataFrame:
     return conform(updated.unionByName(conform(inserts, table)), table)
 
 
+def date_conflicts(target: DataFrame, batch: DataFrame) -> DataFrame:
+    """Loaded draws whose ID is stored under another date: draw_id, stored_date, draw_date."""
+    stored = target.select("draw_id", F.col("draw_date").alias("stored_date"))
+    return batch.select("draw_id", "draw_date").join(stored, "draw_id").filter(~F.col("draw_date").eqNullSafe(F.col("stored_date")))
+
+
 def last_row_per_key(rows: DataFrame, keys: list[str], order_col: str = "row_pos") -> DataFrame:
     """Keep, for each key, the row with the greatest `order_col`."""
     values = [c for c in rows.columns if c not in keys]

@@ -16,6 +16,8 @@ from lotwise.operators import frequency as FQ
 from lotwise.operators import stats as ST
 from lotwise.operators.ordering import numbered, with_previous
 from lotwise.operators.upsert import rewrite_conditions
+from lotwise.session import work_path
+from lotwise.sources.store import TableStore
 from lotwise.sources.tables import read_table
 
 POSITIONS = list(BALLS) + ["ball_special"]
@@ -207,10 +209,12 @@ def jackpot_sum_kde(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _conditions(spark: SparkSession, data_dir: str, game_name: str) -> DataFrame:
+    """Rewrite the rule texts of a stored prize table and return what is stored then."""
     game = GAMES[game_name]
-    return rewrite_conditions(_prizes(spark, data_dir, game), game).select(
-        "draw_id", "draw_date", "prize", "winning_condition"
-    )
+    store = TableStore.create(spark, work_path(spark, "store"), data_dir, (game.prizes_table,))
+    parts = store.rewrite(game.prizes_table, None, lambda stored: rewrite_conditions(stored, game))
+    store.commit({game.prizes_table: parts})
+    return store.read(game.prizes_table).select("draw_id", "draw_date", "prize", "winning_condition")
 
 
 def winning_conditions_power(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +29,9 @@ from lotwise.sources.tables import read_table
 
 N_PREV = 30
 WINDOW_BUCKET_ROWS = 1 << 16
+#: Windows that one training task goes through.
+TASK_WINDOWS = 50_000
+HISTORY = "epoch int, loss double, val_loss double"
 
 
 def features(draws: DataFrame) -> DataFrame:
@@ -77,14 +81,15 @@ def windows(rows: DataFrame, n_prev: int = N_PREV, bucket_rows: int = WINDOW_BUC
     )
 
 
-def validation_roles(train_windows: DataFrame, fraction: float = 0.1) -> DataFrame:
-    """Mark the first floor(m (1 - fraction)) training windows 'fit' and the rest 'validation'."""
-    m = train_windows.count()
+def validation_roles(train: DataFrame, fraction: float = 0.1) -> DataFrame:
+    """Mark the first floor(m (1 - fraction)) of m training rows 'fit' and the rest 'validation'.
+
+    `train` holds consecutive `row_no`s, one for each training window.
+    """
+    first, m = train.agg(F.min("row_no"), F.count("*")).first()
     n_fit = math.floor(m * (1 - fraction))
-    ordered = numbered(train_windows, "draw_id", [F.col("draw_id")], out="_k").drop("_bucket")
-    return ordered.withColumn(
-        "role", F.when(F.col("_k") <= n_fit, F.lit("fit")).otherwise(F.lit("validation"))
-    ).drop("_k")
+    fits = F.col("row_no") < F.lit(first) + n_fit
+    return train.withColumn("role", F.when(fits, F.lit("fit")).otherwise(F.lit("validation")))
 
 
 # ---- registered stages --------------------------------------------------------
@@ -111,7 +116,8 @@ def sequence_windows(spark: SparkSession, data_dir: str, n_prev: int = N_PREV) -
 
 
 def validation_split(spark: SparkSession, data_dir: str, fraction: float = 0.1) -> DataFrame:
-    train = _windows(spark, data_dir).filter(F.col("split") == "train")
+    rows = split(_feats(spark, data_dir))
+    train = rows.filter((F.col("split") == "train") & (F.col("row_no") > N_PREV))
     return validation_roles(train, fraction).select("draw_id", "role")
 
 
@@ -139,33 +145,35 @@ def _unflat(vec: np.ndarray, like: dict[str, np.ndarray]) -> dict[str, np.ndarra
     return out
 
 
-def _gradient_job(df: DataFrame, params: dict[str, np.ndarray]) -> tuple[float, int, np.ndarray]:
-    """Sum of squared errors, row count and gradient sum over `df`, one partial per task."""
-    schema = "sse double, n long, grad array<double>"
+def _epoch(df: DataFrame, optimiser: lstm.Adam, params: dict, batch_size: int, seed: int) -> tuple[dict, float]:
+    """One pass over all windows; returns the new weights and the mean loss.
 
-    def partial(batches):
-        sse, n, acc = 0.0, 0, None
-        for b in batches:
-            if b.num_rows == 0:
-                continue
-            _, x, y = _arrays(b)
-            s, g = lstm.gradients(params, x, y)
-            flat = _flat(g)
-            acc = flat if acc is None else acc + flat
-            sse += s
-            n += b.num_rows
+    Each task goes through its own windows in batches, starting from the same
+    weights and optimiser state; both are then averaged by numbers of windows.
+    Executors add up the averages, so the driver gets one row per weight.
+    """
+    def train(batches):
+        own, local = optimiser.copy(), params
+        order = np.random.default_rng((seed, TaskContext.get().partitionId()))
+        sse, n = 0.0, 0
+        for batch in batches:
+            _, x, y = _arrays(batch)
+            places = order.permutation(len(y))
+            for at in range(0, len(y), batch_size):
+                part = places[at:at + batch_size]
+                error, grads = lstm.gradients(local, x[part], y[part])
+                local = own.step(local, {k: g / (len(part) * 6) for k, g in grads.items()})
+                sse, n = sse + error, n + len(part)
         if n:
-            yield pa.RecordBatch.from_pydict(
-                {"sse": [sse], "n": [n], "grad": [acc.tolist()]},
-                schema=pa.schema([("sse", pa.float64()), ("n", pa.int64()), ("grad", pa.list_(pa.float64()))]),
-            )
+            values = np.concatenate([_flat(local), _flat(own.m), _flat(own.v), [own.t, 1.0, sse / n]]) * n
+            yield pa.RecordBatch.from_pydict({"k": np.arange(len(values)), "value": values})
 
     ship_package(df.sparkSession)
-    parts = df.select("draw_id", "x", "y").mapInArrow(partial, schema).collect()
-    total = sum(r["sse"] for r in parts)
-    count = sum(r["n"] for r in parts)
-    grad = np.sum([np.asarray(r["grad"]) for r in parts], axis=0) if parts else None
-    return total, count, grad
+    sums = df.select("draw_id", "x", "y").mapInArrow(train, "k long, value double").groupBy("k").agg(F.sum("value")).collect()
+    total = np.array([value for _, value in sorted(sums)])
+    weights, m, v = (_unflat(part, params) for part in np.split(total[:-3] / total[-2], 3))
+    optimiser.m, optimiser.v, optimiser.t = m, v, round(total[-3] / total[-2])
+    return weights, float(total[-1] / total[-2] / 6)
 
 
 def _loss_job(df: DataFrame, params: dict[str, np.ndarray]) -> float | None:
@@ -197,39 +205,27 @@ def fit(
     epochs: int = 10,
     batch_size: int = 339,
     seed: int = 42,
+    task_windows: int = TASK_WINDOWS,
 ) -> FittedModel:
-    """Train with mini-batch Adam; each step is one Spark job over the batch.
-
-    Batches are drawn by a seeded hash of (epoch, draw_id), so every epoch
-    reshuffles the windows without a sort.
-    """
-    fit_windows = fit_windows.select("draw_id", "x", "y").persist()
-    n = fit_windows.count()
+    """Train with mini-batch Adam in two Spark jobs per epoch, whatever the number of windows."""
+    tasks = max(1, math.ceil(fit_windows.count() / task_windows))
+    dealt = fit_windows.select("draw_id", "x", "y").repartition(tasks, "draw_id")
     params = lstm.init_params(6, hidden, 6, seed)
-    opt = lstm.Adam(params)
-    n_batches = max(1, math.ceil(n / batch_size))
-    history = []
+    optimiser, history = lstm.Adam(params), []
+    if fit_windows.isEmpty():
+        return FittedModel(params, history)
     for epoch in range(1, epochs + 1):
-        batch_no = F.pmod(F.xxhash64(F.lit(seed), F.lit(epoch), F.col("draw_id")), F.lit(n_batches))
-        keyed = fit_windows.withColumn("_batch", batch_no)
-        sse_sum, seen = 0.0, 0
-        for b in range(n_batches):
-            sse, count, grad = _gradient_job(keyed.filter(F.col("_batch") == b), params)
-            if not count:
-                continue
-            params = opt.step(params, _unflat(grad / (count * 6), params))
-            sse_sum += sse
-            seen += count
+        params, loss = _epoch(dealt, optimiser, params, batch_size, seed + epoch)
         val = _loss_job(validation_windows, params) if validation_windows is not None else None
-        history.append((epoch, sse_sum / (seen * 6) if seen else None, val))
-    fit_windows.unpersist()
+        history.append((epoch, loss, val))
     return FittedModel(params, history)
 
 
 def save_model(spark: SparkSession, model: FittedModel, path: str) -> str:
-    """Write the weights as one small Parquet table (name, shape, values)."""
+    """Write the weights (name, shape, values) and the losses (epoch, loss, val_loss) as small tables."""
     rows = [(k, list(model.params[k].shape), model.params[k].ravel().tolist()) for k in lstm.PARAMS]
-    spark.createDataFrame(rows, "name string, shape array<int>, values array<double>").coalesce(1).write.parquet(path)
+    spark.createDataFrame(rows, "name string, shape array<int>, values array<double>").coalesce(1).write.parquet(f"{path}/weights")
+    spark.createDataFrame(model.history, HISTORY).coalesce(1).write.parquet(f"{path}/history")
     model.path = path
     return path
 
@@ -237,7 +233,7 @@ def save_model(spark: SparkSession, model: FittedModel, path: str) -> str:
 def load_model(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
     return {
         r["name"]: np.asarray(r["values"]).reshape(r["shape"])
-        for r in spark.read.parquet(path).collect()
+        for r in spark.read.parquet(f"{path}/weights").collect()
     }
 
 
@@ -271,12 +267,14 @@ def rmse(predictions: DataFrame) -> DataFrame:
 
 
 def _train(spark: SparkSession, data_dir: str, **kw) -> tuple[FittedModel, DataFrame]:
-    wins = _windows(spark, data_dir).persist()
-    roles = validation_roles(wins.filter(F.col("split") == "train"))
-    train = wins.join(roles.select("draw_id", "role"), "draw_id")
+    """Fit on the training windows, keep the model, and return it with the test windows."""
+    path = work_path(spark, "windows")
+    _windows(spark, data_dir).write.parquet(path)
+    stored = spark.read.parquet(path)
+    train = validation_roles(stored.filter(F.col("split") == "train"))
     model = fit(train.filter(F.col("role") == "fit"), train.filter(F.col("role") == "validation"), **kw)
-    save_model(spark, model, work_path(spark, "lstm-weights"))
-    return model, wins.filter(F.col("split") == "test")
+    save_model(spark, model, work_path(spark, "lstm"))
+    return model, stored.filter(F.col("split") == "test")
 
 
 def lstm_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,128 +8,61 @@ Two kinds of load exist for every page family:
   stored draw is corrected.
 
 Both pick, for each draw, the newest valid fetch from the page log, cut it
-into rows and upsert those rows.  The functions named after a table return
-that table as it is after the load, without writing it; `run_load` in
-`lotwise.plans.jobs` writes the tables of one family together.
+into rows and upsert those rows (`lotwise.plans.load`).  The functions named
+after a table run the load over a new store that takes over the tables in
+`data_dir`, and return the table that the load committed.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.games import FAMILY_GAMES, FAMILY_TABLES, GAMES
+from lotwise.games import FAMILY_TABLES
 from lotwise.operators import pages as P
-from lotwise.operators.upsert import upsert_draws, upsert_prizes
 from lotwise.operators.worklist import missing_draw_ids as _missing_ids
+from lotwise.plans.load import classified_pages, run_load
+from lotwise.session import work_path
+from lotwise.sources.store import TableStore
 from lotwise.sources.tables import STORED_TABLES, read_table
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give Python work at least one partition per core.
-
-    Large logs arrive in many file splits and are left alone; a log that
-    fits in fewer splits than there are cores is spread round-robin, which
-    balances load without any key and so without skew.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def classified_pages(pages: DataFrame) -> DataFrame:
-    """Parsed and classified detail pages (see `lotwise.operators.pages`)."""
-    return P.classify_pages(P.parse_pages(spread(pages)))
-
-
 def read_stored(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {t: read_table(spark, data_dir, t) for t in STORED_TABLES}
 
 
-@dataclass
-class FamilyLoad:
-    """Everything one family's load produces, as lazy DataFrames."""
-
-    family: str
-    work: DataFrame          # (draw_id) requested IDs
-    classified: DataFrame    # parsed pages of the requested IDs
-    chosen: DataFrame        # newest valid page per requested draw
-    tables: dict             # stored table name -> table after the load
-
-    def rejects(self) -> DataFrame:
-        return P.page_rejects(self.classified)
-
-
-def plan_load(
-    detail_pages: DataFrame,
-    stored: dict[str, DataFrame],
-    family: str,
-    work: DataFrame | None = None,
-    start: int | None = None,
-    end: int | None = None,
-) -> FamilyLoad:
-    """Plan one family's load from the page log.
-
-    Either `work` (a DataFrame with `draw_id`) or an inclusive ID range
-    selects the draws.  Range bounds become Parquet filters; a work list is a
-    semi join, which adaptive execution broadcasts when the list is small.
-    """
-    pages = detail_pages.filter(F.col("family") == family)
-    if start is not None:
-        pages = pages.filter(F.col("draw_id") >= start)
-    if end is not None:
-        pages = pages.filter(F.col("draw_id") <= end)
-    if work is not None:
-        pages = pages.join(work.select("draw_id"), "draw_id", "left_semi")
-    else:
-        work = pages.select("draw_id").distinct()
-    classified = classified_pages(pages)
-    chosen = P.newest_valid(P.page_rows(classified, family))
-    tables = {}
-    for game in FAMILY_GAMES[family]:
-        if game.is_ball_game:
-            tables[game.draws_table] = upsert_draws(
-                stored[game.draws_table], P.draw_rows(chosen, game), game
-            )
-        tables[game.prizes_table] = upsert_prizes(
-            stored[game.prizes_table], P.prize_rows(chosen, game), game
-        )
-    return FamilyLoad(family, work, classified, chosen, tables)
-
-
 def latest_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.listing_latest_ids(read_table(spark, data_dir, "listing_pages"))
 
 
-def plan_sync(spark: SparkSession, data_dir: str, family: str) -> FamilyLoad:
-    """Load the draws of `family` missing from either of its stored tables."""
-    stored = read_stored(spark, data_dir)
+def synced(spark: SparkSession, data_dir: str, family: str) -> TableStore:
+    """A store after loading the draws that either of the family's tables lacks."""
+    store = TableStore.create(spark, work_path(spark, "store"), data_dir, FAMILY_TABLES[family])
     latest = latest_ids(spark, data_dir).filter(F.col("family") == family)
-    work = _missing_ids(spark, latest, stored).filter(F.col("family") == family)
-    return plan_load(read_table(spark, data_dir, "detail_pages"), stored, family, work=work)
+    work = _missing_ids(spark, latest, read_stored(spark, data_dir))
+    run_load(store, read_table(spark, data_dir, "detail_pages"), family, work=work)
+    return store
 
 
-def plan_backfill(
-    spark: SparkSession, data_dir: str, family: str, start: int = 1, end: int | None = None
-) -> FamilyLoad:
-    """Reload `family`'s draws start..end (default: every fetched draw from start)."""
-    stored = read_stored(spark, data_dir)
-    pages = read_table(spark, data_dir, "detail_pages")
-    if end is not None and start > end:
-        pages = pages.limit(0)
-    return plan_load(pages, stored, family, start=start, end=end)
+def backfilled(spark: SparkSession, data_dir: str, family: str, start: int = 1, end: int | None = None) -> TableStore:
+    """A store after reloading draws start..end (default: every fetched draw from start)."""
+    store = TableStore.create(spark, work_path(spark, "store"), data_dir, FAMILY_TABLES[family])
+    run_load(store, read_table(spark, data_dir, "detail_pages"), family, start=start, end=end)
+    return store
 
 
 # ---- page-log queries -------------------------------------------------------
 
 
 def page_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detail-page fetches that cannot be loaded, with the first reason."""
-    return P.page_rejects(classified_pages(read_table(spark, data_dir, "detail_pages")))
+    """Detail-page fetches that cannot be loaded, with the first reason.
+
+    Writes them with their whole pages to a rejects table and lists that.
+    """
+    store = TableStore.create(spark, work_path(spark, "store"), tables=("rejects",))
+    rejects = P.rejects_log(classified_pages(read_table(spark, data_dir, "detail_pages")))
+    store.commit({"rejects": store.append("rejects", rejects, 0)})
+    return store.read("rejects").select("fetch_id", "family", "draw_id", "reason")
 
 
 def latest_detail_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,104 +86,59 @@ def missing_draw_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_power_draws(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plan_sync(spark, data_dir, "power").tables["power_draws"]
+    return synced(spark, data_dir, "power").read("power_draws")
 
 
 def sync_power_prizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plan_sync(spark, data_dir, "power").tables["power_prizes"]
+    return synced(spark, data_dir, "power").read("power_prizes")
 
 
 def sync_mega_draws(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plan_sync(spark, data_dir, "mega").tables["mega_draws"]
+    return synced(spark, data_dir, "mega").read("mega_draws")
 
 
 def sync_mega_prizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plan_sync(spark, data_dir, "mega").tables["mega_prizes"]
+    return synced(spark, data_dir, "mega").read("mega_prizes")
 
 
 def sync_max3dpro(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plan_sync(spark, data_dir, "max3dpro").tables["max3dpro_prizes"]
+    return synced(spark, data_dir, "max3dpro").read("max3dpro_prizes")
 
 
 def sync_max3d(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plan_sync(spark, data_dir, "max3d").tables["max3d_prizes"]
+    return synced(spark, data_dir, "max3d").read("max3d_prizes")
 
 
 def sync_max3dplus(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plan_sync(spark, data_dir, "max3d").tables["max3dplus_prizes"]
+    return synced(spark, data_dir, "max3d").read("max3dplus_prizes")
 
 
 def backfill_power_draws(spark: SparkSession, data_dir: str, start: int = 1, end: int | None = None) -> DataFrame:
-    return plan_backfill(spark, data_dir, "power", start, end).tables["power_draws"]
+    return backfilled(spark, data_dir, "power", start, end).read("power_draws")
 
 
 def backfill_power_prizes(spark: SparkSession, data_dir: str, start: int = 1, end: int | None = None) -> DataFrame:
-    return plan_backfill(spark, data_dir, "power", start, end).tables["power_prizes"]
+    return backfilled(spark, data_dir, "power", start, end).read("power_prizes")
 
 
 def backfill_mega_draws(spark: SparkSession, data_dir: str, start: int = 1, end: int | None = None) -> DataFrame:
-    return plan_backfill(spark, data_dir, "mega", start, end).tables["mega_draws"]
+    return backfilled(spark, data_dir, "mega", start, end).read("mega_draws")
 
 
 def backfill_mega_prizes(spark: SparkSession, data_dir: str, start: int = 1, end: int | None = None) -> DataFrame:
-    return plan_backfill(spark, data_dir, "mega", start, end).tables["mega_prizes"]
+    return backfilled(spark, data_dir, "mega", start, end).read("mega_prizes")
 
 
 def backfill_max3dpro(spark: SparkSession, data_dir: str, start: int = 1, end: int | None = None) -> DataFrame:
-    return plan_backfill(spark, data_dir, "max3dpro", start, end).tables["max3dpro_prizes"]
+    return backfilled(spark, data_dir, "max3dpro", start, end).read("max3dpro_prizes")
 
 
 def backfill_max3d(spark: SparkSession, data_dir: str, start: int = 1, end: int | None = None) -> DataFrame:
-    return plan_backfill(spark, data_dir, "max3d", start, end).tables["max3d_prizes"]
+    return backfilled(spark, data_dir, "max3d", start, end).read("max3d_prizes")
 
 
 def backfill_max3dplus(spark: SparkSession, data_dir: str, start: int = 1, end: int | None = None) -> DataFrame:
-    return plan_backfill(spark, data_dir, "max3d", start, end).tables["max3dplus_prizes"]
-
-
-def sync_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a daily sync of all four families finds and loads.
-
-    One row per family: latest_draw_id, missing (IDs to load), loaded (of
-    those, the ones with a valid page), still_missing and rejected_fetches
-    (distinct rejected fetches of the missing IDs).
-    """
-    from lotwise.games import FAMILIES
-
-    stored = read_stored(spark, data_dir)
-    latest = latest_ids(spark, data_dir)
-    work = _missing_ids(spark, latest, stored)
-    pages = read_table(spark, data_dir, "detail_pages").join(
-        work.select("family", "draw_id"), ["family", "draw_id"], "left_semi"
-    )
-    classified = classified_pages(pages).select("family", "draw_id", "fetch_id", "reason")
-    loaded = (
-        classified.filter(F.col("reason").isNull())
-        .groupBy("family").agg(F.countDistinct("draw_id").alias("loaded"))
-    )
-    rejected = (
-        classified.filter(F.col("reason").isNotNull())
-        .groupBy("family").agg(F.countDistinct("fetch_id").alias("rejected_fetches"))
-    )
-    missing = work.groupBy("family").agg(F.count(F.lit(1)).alias("missing"))
-    families = spark.createDataFrame([(f,) for f in FAMILIES], "family string")
-    out = (
-        families.join(latest, "family", "left")
-        .join(missing, "family", "left")
-        .join(loaded, "family", "left")
-        .join(rejected, "family", "left")
-    )
-    zero = F.lit(0).cast("bigint")
-    return out.select(
-        "family",
-        F.col("latest_draw_id").cast("bigint").alias("latest_draw_id"),
-        F.coalesce("missing", zero).alias("missing"),
-        F.coalesce("loaded", zero).alias("loaded"),
-        (F.coalesce("missing", zero) - F.coalesce("loaded", zero)).alias("still_missing"),
-        F.coalesce("rejected_fetches", zero).alias("rejected_fetches"),
-    )
-
-
+    return backfilled(spark, data_dir, "max3d", start, end).read("max3dplus_prizes")
 
 
 # ---- the same results in plain SQL, as independent checks ---------------------

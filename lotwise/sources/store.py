@@ -1,81 +1,129 @@
 """A folder of stored tables whose new versions become visible together.
 
 Parquet files cannot be updated in place and a load changes two or more
-tables, so a load writes each changed table to a new folder and then
-records the new locations in one manifest snapshot.  Readers follow the
-newest snapshot; a load that stops before its snapshot is written leaves
-the previous versions in force, so the tables of a family change together
-or not at all.  Only one writer may load into a store at a time.
-
-Layout: `<root>/<table>/<version id>/part-*.parquet` and
-`<root>/_manifest/seq=<n>/part-*.json` with rows (table, path).
+tables, so a load writes new files and then records them in one manifest
+snapshot.  Readers follow the newest snapshot; a load that stops before its
+snapshot is written leaves the previous versions in force, so the tables of a
+family change together or not at all.  Only one writer may load at a time.
+
+A table is kept in parts, each the draws of one range of IDs.  A load writes
+only the parts that it touches; the files of all others stay as they are.  A
+table taken over from existing files is one part until its first load.
+
+Layout: `<root>/<table>/<version>/part_no=<n>/*.parquet` and
+`<root>/_manifest/seq=<n>/part-*.json` with rows (table, part_no, path).
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.sources.tables import SCHEMAS, STORED_TABLES, conform, table_path
+from lotwise.sources.tables import SCHEMAS, STORED_TABLES, conform, empty_table, table_path
+
+#: Draw IDs in one part of a table.
+PART_IDS = 100_000
+#: The part number of a table that has not been cut into parts yet.
+WHOLE = -2
+#: The part of rows without a draw ID.
+NO_ID = -1
 
 
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, part_ids: int = PART_IDS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.part_ids = part_ids
+        self._seq: int | None = None
+        self._parts: dict[str, dict[int, str]] = {}
 
-    @property
-    def _manifest(self) -> str:
-        return f"{self.root}/_manifest"
+    @classmethod
+    def create(cls, spark: SparkSession, root: str, source_dir: str | None = None,
+               tables: tuple[str, ...] = STORED_TABLES, part_ids: int = PART_IDS) -> "TableStore":
+        """A new store of empty tables, or of existing table files, which are not copied."""
+        store = cls(spark, root, part_ids)
+        store._record(0, {t: {WHOLE: table_path(source_dir, t)} if source_dir else {} for t in tables})
+        return store
 
     @classmethod
-    def create(cls, spark: SparkSession, root: str, source_dir: str,
-               tables: tuple[str, ...] = STORED_TABLES) -> "TableStore":
-        """A new store whose first snapshot points at existing table files (no copy)."""
+    def open(cls, spark: SparkSession, root: str, tables: tuple[str, ...]) -> "TableStore":
+        """The store at `root`, or a new one of empty tables if there is none yet."""
         store = cls(spark, root)
-        store._commit({t: table_path(source_dir, t) for t in tables}, seq=1)
+        try:
+            store.parts("")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return cls.create(spark, root, tables=tables)
         return store
 
-    def _snapshot(self) -> tuple[int, dict[str, str]]:
-        rows = self.spark.read.schema("table string, path string, seq int").json(self._manifest)
-        latest = rows.agg(F.max("seq").alias("seq")).first()["seq"]
-        if latest is None:
-            return 0, {}
-        current = rows.filter(F.col("seq") == latest).collect()
-        return latest, {r["table"]: r["path"] for r in current}
-
-    def paths(self) -> dict[str, str]:
-        return self._snapshot()[1]
+    def parts(self, table: str) -> dict[int, str]:
+        """The current files of a table: part number -> folder."""
+        if self._seq is None:
+            rows = self.spark.read.schema("table string, part_no bigint, path string, seq int").json(f"{self.root}/_manifest")
+            self._seq = rows.agg(F.max("seq")).first()[0]
+            for r in rows.filter(F.col("seq") == self._seq).collect():
+                parts = self._parts.setdefault(r["table"], {})
+                if r["path"] is not None:
+                    parts[r["part_no"]] = r["path"]
+        return self._parts.get(table, {})
 
     def read(self, table: str) -> DataFrame:
-        schema = SCHEMAS.get(table)
-        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        return reader.parquet(self.paths()[table])
+        return self.read_parts(table, self.parts(table))
+
+    def read_parts(self, table: str, parts: dict[int, str | None]) -> DataFrame:
+        """Rows of parts that `rewrite` returned."""
+        return self._read(table, [path for path in parts.values() if path])
+
+    def _read(self, table: str, paths) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[table]).parquet(*paths) if paths else empty_table(self.spark, table)
+
+    def part_no(self, draw_id: Column) -> Column:
+        return F.coalesce(F.floor(draw_id / self.part_ids), F.lit(NO_ID)).cast("long")
 
-    def write(self, df: DataFrame, table: str, sort_by: tuple[str, ...] = ("draw_id",)) -> str:
-        """Write a new version of `table` (not yet visible) and return its path.
+    def rewrite(self, table: str, touched: DataFrame | None, change: Callable[[DataFrame], DataFrame]) -> dict[int, str]:
+        """Write `change` of a table's parts and return the new ones, not yet visible.
 
-        Rows are sorted by ID inside each file, so Parquet statistics let
-        lookups by draw_id skip row groups.
+        `touched` holds the draw_ids that may change; without it, all parts are
+        rewritten.  Rows are sorted by ID inside each file, so Parquet statistics
+        let lookups by draw_id skip row groups.
         """
+        current = self.parts(table)
+        old = current
+        if touched is not None:
+            wanted = {r[0] for r in touched.select(self.part_no(F.col("draw_id"))).distinct().collect()}
+            if not wanted:
+                return {}
+            if WHOLE not in current:
+                old = {n: path for n, path in current.items() if n in wanted}
+        rows = conform(change(self._read(table, list(old.values()))), table).withColumn("part_no", self.part_no(F.col("draw_id")))
+        version = f"{self.root}/{table}/{uuid.uuid4().hex}"
+        rows.repartition("part_no").sortWithinPartitions("part_no", "draw_id").write.partitionBy("part_no").parquet(version)
+        written = self.spark.read.schema(rows.schema).parquet(version).select("part_no").distinct()
+        return {**dict.fromkeys(old), **{r[0]: f"{version}/part_no={r[0]}" for r in written.collect()}}
+
+    def append(self, table: str, rows: DataFrame, part_no: int) -> dict[int, str]:
+        """Write `rows` as the part `part_no` of a log table, in place of an earlier try."""
         path = f"{self.root}/{table}/{uuid.uuid4().hex}"
-        out = conform(df, table) if table in SCHEMAS else df
-        cols = [c for c in sort_by if c in out.columns]
-        if cols:
-            out = out.sortWithinPartitions(*cols)
-        out.write.parquet(path)
-        return path
-
-    def commit(self, new_paths: dict[str, str]) -> int:
-        """Make the given table versions current, all at once."""
-        seq, current = self._snapshot()
-        current.update(new_paths)
-        return self._commit(current, seq + 1)
-
-    def _commit(self, paths: dict[str, str], seq: int) -> int:
-        rows = [(t, p) for t, p in sorted(paths.items())]
-        snap = self.spark.createDataFrame(rows, "table string, path string").coalesce(1)
-        snap.write.json(f"{self._manifest}/seq={seq}")
+        conform(rows, table).write.parquet(path)
+        return {part_no: path}
+
+    def commit(self, changes: dict[str, dict[int, str | None]]) -> int:
+        """Make new parts current, all at once; a part without a path is gone."""
+        self.parts("")
+        current = {table: dict(parts) for table, parts in self._parts.items()}
+        for table, parts in changes.items():
+            merged = {**current.get(table, {}), **parts}
+            current[table] = {n: path for n, path in merged.items() if path is not None}
+        return self._record((self._seq or 0) + 1, current)
+
+    def _record(self, seq: int, tables: dict[str, dict[int, str]]) -> int:
+        rows = [(t, n, path) for t, parts in sorted(tables.items()) for n, path in (parts or {0: None}).items()]
+        snapshot = self.spark.createDataFrame(rows, "table string, part_no bigint, path string").coalesce(1)
+        snapshot.write.json(f"{self.root}/_manifest/seq={seq}")
+        self._seq, self._parts = seq, tables
         return seq

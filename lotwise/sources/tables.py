@@ -64,6 +64,9 @@ SCHEMAS: dict[str, T.StructType] = {
         "fetch_id BIGINT, family STRING, url STRING, fetched_at TIMESTAMP_NTZ, "
         "http_status INT, html STRING"
     ),
+    "newest_draws": _fields(
+        f"draw_id BIGINT, draw_date DATE, {_BALLS}, ball_special STRING, fetch_id BIGINT, fetched_at TIMESTAMP_NTZ"
+    ),
     "rejects": _fields(
         "fetch_id BIGINT, family STRING, draw_id BIGINT, url STRING, fetched_at TIMESTAMP_NTZ, "
         "http_status INT, reason STRING, html STRING"

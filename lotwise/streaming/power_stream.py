@@ -1,95 +1,79 @@
 """Continuous load of Power draws from the page fetch log.
 
-The log is read as an append-only file stream.  Each micro-batch is parsed
-and classified like a batch load; valid pages feed a streaming aggregation
-that keeps, per draw, the page with the greatest (fetched_at, fetch_id), so
-late or out-of-order fetches replace a draw only when they win that order
-and no row is ever dropped.  The state holds one row per draw.  Rejected
-fetches go to a quarantine table through the exactly-once file sink.  Both
-queries checkpoint their progress, so a restart continues where they
-stopped without losing or doubling a draw.
+The log is read as an append-only file stream.  Every batch is parsed once.
+Its rejects, and the draws for which it has a newer valid page than any batch
+before, go into a table store, where both become current together; readers
+always find a whole table.  A late fetch replaces a draw only if its
+(fetched_at, fetch_id) is greater, so the order of arrival does not matter.
+
+The stream's checkpoint remembers which files were read.  A batch that was
+stopped is run again and writes the same result in the same places, so no draw
+is lost or doubled.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from lotwise.games import POWER
 from lotwise.operators import pages as P
+from lotwise.plans.load import chosen_pages, parsed_once
 from lotwise.session import work_path
+from lotwise.sources.store import TableStore
 from lotwise.sources.tables import SCHEMAS, table_path
 
-DRAW_COLUMNS = ["draw_id", "draw_date", "ball_1", "ball_2", "ball_3", "ball_4", "ball_5", "ball_6",
-                "ball_special", "fetch_id", "fetched_at"]
+TABLES = ("newest_draws", "rejects")
 
 
-def _source(spark: SparkSession, log_path: str, max_files: int | None) -> DataFrame:
-    reader = spark.readStream.schema(SCHEMAS["detail_pages"])
+def read_log(spark: SparkSession, log_path: str, max_files: int | None = None) -> DataFrame:
+    """The page log at `log_path`, a Parquet file or a folder that grows, as a stream."""
+    folder, _, name = log_path.rstrip("/").rpartition("/")
+    reader = spark.readStream.schema(SCHEMAS["detail_pages"]).option("basePath", folder)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    # A log kept as one file is watched through a pattern in its folder.
-    folder, name = log_path.rstrip("/").rsplit("/", 1)
-    if os.path.isfile(log_path) and name.endswith(".parquet"):
-        reader = reader.option("basePath", folder)
-        log_path = f"{folder}/{name[:-len('.parquet')]}*.parquet"
-    return reader.parquet(log_path).filter(F.col("family") == POWER.family)
-
-
-def newest_draws(classified: DataFrame) -> DataFrame:
-    """Per draw, the fields of its newest valid page."""
-    rows = P.page_rows(classified, POWER.family)
-    best = F.max_by(
-        F.struct("draw_date", "balls", "ball_special", "fetch_id", "fetched_at"),
-        F.struct("fetched_at", "fetch_id"),
-    )
-    return rows.groupBy("draw_id").agg(best.alias("p")).select(
-        "draw_id", "p.draw_date",
-        *[F.col("p.balls")[i].alias(f"ball_{i + 1}") for i in range(6)],
-        "p.ball_special", "p.fetch_id", "p.fetched_at",
-    )
+    # As a pattern that matches nothing else, a single file can be watched too.
+    return reader.parquet(f"{folder}/{name[:-1]}[{name[-1]}]").filter(F.col("family") == POWER.family)
 
 
-def start(spark: SparkSession, log_path: str, out_root: str, max_files: int | None = None,
-          trigger_once: bool = True):
-    """Start the draw and quarantine queries; returns both StreamingQuery handles.
+def _newest(draws: DataFrame) -> DataFrame:
+    """The row of each draw with the greatest (fetched_at, fetch_id)."""
+    rest = [c for c in draws.columns if c != "draw_id"]
+    best = F.max_by(F.struct(*rest), F.struct("fetched_at", "fetch_id"))
+    return draws.groupBy("draw_id").agg(best.alias("newest")).select("draw_id", "newest.*")
 
-    `out_root` holds `draws/` (replaced after every batch with the current
-    draws), `rejects/` and the checkpoints.
-    """
-    classified = P.classify_pages(P.parse_pages(_source(spark, log_path, max_files)))
-    draws_path = f"{out_root}/draws"
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*DRAW_COLUMNS).write.mode("overwrite").parquet(draws_path)
+def load_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
+    """Bring one batch of fetched pages into the store."""
+    parsed = parsed_once(batch, POWER.family)
+    chosen = chosen_pages(parsed)
+    draws = P.draw_rows(chosen, POWER, "fetch_id", "fetched_at")
+    rejects = parsed.filter(F.col("reason").isNotNull()).drop("content").dropDuplicates(["fetch_id"])
+    store.commit({
+        "newest_draws": store.rewrite("newest_draws", draws, lambda stored: _newest(stored.unionByName(draws))),
+        "rejects": store.append("rejects", rejects, batch_id),
+    })
 
-    trigger = {"availableNow": True} if trigger_once else {"processingTime": "30 seconds"}
-    draws_q = (
-        newest_draws(classified).writeStream.outputMode("complete")
-        .option("checkpointLocation", f"{out_root}/_checkpoints/draws")
-        .foreachBatch(publish).trigger(**trigger).start()
-    )
-    rejects_q = (
-        classified.filter(F.col("reason").isNotNull())
-        .select("fetch_id", "family", "draw_id", "url", "fetched_at", "http_status", "reason", "html")
-        .writeStream.format("parquet")
-        .option("checkpointLocation", f"{out_root}/_checkpoints/rejects")
-        .trigger(**trigger).start(f"{out_root}/rejects")
-    )
-    return draws_q, rejects_q
 
+def start(spark: SparkSession, log_path: str, root: str, max_files: int | None = None, once: bool = True) -> StreamingQuery:
+    """Start or resume the load into the store at `root`.
 
-def read_draws(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.parquet(f"{out_root}/draws").select(*DRAW_COLUMNS)
+    With `once`, it stops when it has read all that is there.
+    """
+    store = TableStore.open(spark, root, TABLES)
+    trigger = {"availableNow": True} if once else {"processingTime": "30 seconds"}
+    return (
+        read_log(spark, log_path, max_files).writeStream
+        .option("checkpointLocation", f"{root}/_checkpoint")
+        .foreachBatch(lambda batch, batch_id: load_batch(store, batch, batch_id))
+        .trigger(**trigger).start()
+    )
 
 
 def stream_power_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stream over `data_dir`'s page log until it is caught up and
     return the current Power draws."""
-    out_root = work_path(spark, "power-stream")
-    queries = start(spark, table_path(data_dir, "detail_pages"), out_root)
-    for q in queries:
-        q.awaitTermination()
-    return read_draws(spark, out_root)
+    root = work_path(spark, "power-stream")
+    start(spark, table_path(data_dir, "detail_pages"), root).awaitTermination()
+    return TableStore.open(spark, root, TABLES).read("newest_draws")

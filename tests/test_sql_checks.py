@@ -6,7 +6,7 @@ import os
 import pytest
 
 from conftest import duck, rows_of
-from lotwise.plans import analysis, forecast, ingest
+from lotwise.plans import analysis, forecast, history, ingest
 
 CASES = {
     "enriched_draws": (analysis.enriched_draws, analysis.ENRICHED_DRAWS_SQL),
@@ -42,6 +42,9 @@ CASES = {
     "chronological_split": (forecast.chronological_split, forecast.CHRONOLOGICAL_SPLIT_SQL),
     "validation_split": (forecast.validation_split, forecast.VALIDATION_SPLIT_SQL),
     "latest_draw_ids": (ingest.latest_draw_ids, ingest.LATEST_DRAW_IDS_SQL),
+    "number_overdue": (history.number_overdue, history.NUMBER_OVERDUE_SQL),
+    "jackpot_rollovers": (history.jackpot_rollovers, history.JACKPOT_ROLLOVERS_SQL),
+    "three_digit_result_frequency": (history.three_digit_result_frequency, history.THREE_DIGIT_RESULT_FREQUENCY_SQL),
     "missing_draw_ids": (ingest.missing_draw_ids, ingest.MISSING_DRAW_IDS_SQL),
 }
 

@@ -197,7 +197,7 @@ def _inverse_normal_scalar(p: float) -> float:
     return NormalDist().inv_cdf(p)
 
 
-def shapiro_wilk(df: DataFrame, value: str, alpha: float = 0.05, chunk: int = 1 << 16) -> DataFrame:
+def shapiro_wilk(df: DataFrame, value: str, alpha: float = 0.05, bucket_rows: int = 1 << 16) -> DataFrame:
     """Shapiro-Wilk W and p-value by Royston's approximation (AS R94, 1995).
 
     The i-th order statistic is found without sorting the rows: value counts
@@ -220,9 +220,9 @@ def shapiro_wilk(df: DataFrame, value: str, alpha: float = 0.05, chunk: int = 1
     last = F.col("s") + F.col("c")
     ranks = (
         running_total(counts, "v", "c", "s")
-        .select("v", last.alias("last"), F.explode(F.sequence(F.col("s") + 1, last, F.lit(chunk))).alias("first"))
+        .select("v", last.alias("last"), F.explode(F.sequence(F.col("s") + 1, last, F.lit(bucket_rows))).alias("first"))
         .repartition("v", "first")
-        .select("v", F.explode(F.sequence("first", F.least("last", F.col("first") + chunk - 1))).alias("i"))
+        .select("v", F.explode(F.sequence("first", F.least("last", F.col("first") + bucket_rows - 1))).alias("i"))
     )
     m, i = inverse_normal((F.col("i") - F.lit(0.375)) / F.lit(n + 0.25)), F.col("i")
     ends = {"x1": 1, "x2": 2, "y2": n - 1, "y1": n}

@@ -2,15 +2,17 @@
 
 import os
 import tempfile
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from lotwise.games import POWER, POWER as G
+from lotwise.operators import pages as P
 from lotwise.operators.upsert import upsert_draws, upsert_prizes
 from lotwise.operators.worklist import draw_id_range, missing_draw_ids
 from lotwise.plans import ingest, jobs
+from lotwise.plans.load import chosen_pages, parsed_once, run_load, select_pages
 from lotwise.sources.store import TableStore
 from lotwise.sources.tables import SCHEMAS, read_table
 
@@ -93,10 +95,119 @@ def test_backfill_empty_range_changes_nothing(spark, root):
 
 def test_backfill_corrects_stale_draws(spark, root):
     data_dir = os.path.join(root, "sf0.01")
-    latest = ingest.latest_detail_pages(spark, data_dir).filter(F.col("family") == "power")
     loaded = ingest.backfill_power_draws(spark, data_dir)
     # every draw with a valid page now carries that page's balls: reloading changes nothing
-    chosen = ingest.plan_backfill(spark, data_dir, "power").chosen
-    from lotwise.operators import pages as P
-    page_draws = P.draw_rows(chosen, POWER)
-    assert page_draws.exceptAll(loaded.join(latest.select("draw_id"), "draw_id", "left_semi")).count() == 0
+    pages = select_pages(read_table(spark, data_dir, "detail_pages"), "power")
+    page_draws = P.draw_rows(chosen_pages(parsed_once(pages, "power")), POWER)
+    assert page_draws.count() > 0 and page_draws.exceptAll(loaded).count() == 0
+
+
+# ---- loads of hand-written pages (all values are made up for the tests) ----------
+
+BALL_PAGE = """<div class="chitietketqua_title"><h5><b>#{id:05d}</b> <b>{date}</b></h5></div>
+<div class="day_so_ket_qua_v2">{balls}</div>
+<div class="table-responsive"><table><thead><tr><th>Giải thưởng</th><th>Kết quả</th><th>Số lượng giải</th><th>Giá trị giải (đồng)</th></tr></thead>
+<tbody><tr><td>Jackpot 1</td><td>o</td><td>{winners}</td><td>30.000.000.000</td></tr>
+<tr><td>Giải Nhất</td><td>o</td><td>12</td><td>40.000.000 đồng</td></tr></tbody></table></div>"""
+
+
+def ball_page(id, day, balls="010203040506", special="|07", winners="1"):
+    spans = "".join(f"<span>{balls[k:k + 2]}</span>" for k in range(0, 12, 2))
+    if special:
+        spans += f"<i>|</i><span>{special[1:]}</span>"
+    return BALL_PAGE.format(id=id, date=day, balls=spans, winners=winners)
+
+
+def digit_page(day, tiers):
+    rows = "".join(
+        f"<tr><td>{label}</td><td>{''.join(f'<span class=red>{r}</span>' for r in results)}</td><td>{count}</td><td>1.000</td></tr>"
+        for label, results, count in tiers
+    )
+    return (f'<div class="chitietketqua_title"><h5><b>#1</b><b>{day}</b></h5></div>'
+            f'<table class="chitietketqua_table"><tr><th>a</th></tr>{rows}</table>')
+
+
+def fetches(spark, rows):
+    """Page-log rows (family, draw_id, html); fetch IDs and times rise in the given order."""
+    log = [(k, family, id, "u", datetime(2024, 1, 1, 0, k), 200 if html else 503, html) for k, (family, id, html) in enumerate(rows)]
+    return spark.createDataFrame(log, SCHEMAS["detail_pages"])
+
+
+def listing(spark, latest):
+    page = "<table><tbody><tr><td><a>{:05d}</a></td></tr></tbody></table>"
+    rows = [(k, family, "u", datetime(2024, 1, 1), 200, page.format(id)) for k, (family, id) in enumerate(latest.items())]
+    return spark.createDataFrame(rows, SCHEMAS["listing_pages"])
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    return TableStore.create(spark, str(tmp_path / "store"), part_ids=10)
+
+
+def stored_rows(store, table, *columns):
+    return sorted(tuple(r) for r in store.read(table).select(*columns).collect())
+
+
+def test_all_seven_tables_from_empty(spark, store):
+    digits = [("Special Prize", ["111", "222", "333"], 1), ("First prize", ["444"], 2), ("Second prize", ["555"], 3), ("Third prize", ["666"], 4)]
+    plus = [("Special Prize", ["111", "222", "333", "444", "555", "666"], 5), ("First prize", ["777"], 6)]
+    pages = fetches(spark, [
+        ("power", 1, ball_page(1, "2/1/2024", winners="0")), ("power", 1, ball_page(1, "2/1/2024")),
+        ("mega", 1, ball_page(1, "03/01/2024", special="")), ("power", 2, None),
+        ("max3dpro", 1, digit_page("4/1/2024", digits)), ("max3d", 1, digit_page("5/1/2024", digits + plus)),
+    ])
+    summary = {r["family"]: tuple(r)[1:] for r in jobs.daily_sync(store, listing(spark, {"power": 2, "mega": 1, "max3dpro": 1, "max3d": 1}), pages).collect()}
+    assert summary == {"power": (2, 2, 1, 1, 1, None), "mega": (1, 1, 1, 0, 0, None), "max3dpro": (1, 1, 1, 0, 0, None), "max3d": (1, 1, 1, 0, 0, None)}
+    assert stored_rows(store, "power_draws", "*") == [(1, date(2024, 1, 2), "01", "02", "03", "04", "05", "06", "07")]
+    assert stored_rows(store, "mega_draws", "*") == [(1, date(2024, 1, 3), "01", "02", "03", "04", "05", "06")]
+    six = "ball_1, ball_2, ball_3, ball_4, ball_5, and ball_6"
+    five = "Match 5 numbers among the results of ball_1, ball_2, ball_3, ball_4, ball_5, ball_6"
+    assert stored_rows(store, "power_prizes", "prize", "number_of_prizes", "prize_value", "winning_condition") == [
+        ("First prize", 12, 40_000_000, five), ("Jackpot 1", 1, 30_000_000_000, f"Match 6 numbers with the results of {six}")]
+    assert stored_rows(store, "mega_prizes", "prize", "number_of_prizes") == [("First prize", 12), ("Jackpot 1", 1)]
+    first = ["prize", "number_of_prizes", "result_1", "result_2", "result_3", "result_6"]
+    assert stored_rows(store, "max3d_prizes", *first)[-2:] == [("Special Prize", 1, "111", "222", "333", ""), ("Third prize", 4, "666", "", "", "")]
+    assert stored_rows(store, "max3dplus_prizes", *first) == [("First prize", 6, "777", "", "", ""), ("Special Prize", 5, "111", "222", "", "666")]
+    assert stored_rows(store, "max3dpro_prizes", *first)[2] == ("Special Prize", 1, "111", "222", "333", "")
+
+
+def test_a_conflict_changes_nothing_and_other_families_load(spark, store):
+    jobs.daily_sync(store, listing(spark, {"power": 1}), fetches(spark, [("power", 1, ball_page(1, "2/1/2024"))]))
+    before = dict(store.parts("power_draws")), dict(store.parts("power_prizes"))
+    moved = fetches(spark, [("power", 1, ball_page(1, "9/1/2024")), ("power", 1, "<p>no result</p>")])
+    with pytest.raises(ValueError, match="another date"):
+        run_load(store, moved, "power", start=1)
+    assert (store.parts("power_draws"), store.parts("power_prizes")) == before
+
+    # Without its prizes the draw is missing again, so the daily run meets the same conflict.
+    store.commit({"power_prizes": dict.fromkeys(store.parts("power_prizes"))})
+    pages = moved.unionByName(fetches(spark, [("mega", 1, ball_page(1, "3/1/2024", special=""))]))
+    found = {r["family"]: r for r in jobs.daily_sync(store, listing(spark, {"power": 1, "mega": 1}), pages).collect()}
+    assert (found["power"]["loaded"], found["power"]["rejected_fetches"], found["mega"]["loaded"]) == (0, 1, 1)
+    assert "draws stored under another date: 1 (2024-01-02, now 2024-01-09)" in found["power"]["error"]
+    kept = store.read("rejects").filter("family = 'power'").collect()
+    assert [(r["reason"], r["html"]) for r in kept] == [("bad_date", "<p>no result</p>")]
+
+
+def test_one_new_draw_leaves_other_files_alone(spark, store):
+    page = lambda id: ("power", id, ball_page(id, "2/1/2024"))
+    run_load(store, fetches(spark, [page(k) for k in (1, 2, 15, 27)]), "power", start=1)
+    before = dict(store.parts("power_draws"))
+    run_load(store, fetches(spark, [page(16)]), "power", start=1)
+    after = store.parts("power_draws")
+    assert {n for n in after if after[n] != before[n]} == {1} and set(after) == {0, 1, 2}
+    assert [r[0] for r in stored_rows(store, "power_draws", "draw_id")] == [1, 2, 15, 16, 27]
+    assert TableStore(spark, store.root).parts("power_draws") == after
+
+
+def test_an_amount_too_large_for_its_column_stops_the_load(spark, store):
+    pages = fetches(spark, [("power", 1, ball_page(1, "2/1/2024", winners="3.000.000.000"))])
+    with pytest.raises(Exception, match="does not fit"):
+        run_load(store, pages, "power", start=1)
+    assert store.read("power_draws").count() == 0
+
+
+def test_rejects_keep_the_page(spark, tmp_path):
+    fetches(spark, [("power", 1, "<p>lost</p>"), ("power", 2, None)]).write.parquet(str(tmp_path / "detail_pages.parquet"))
+    found = {r["draw_id"]: r["reason"] for r in ingest.page_rejects(spark, str(tmp_path)).collect()}
+    assert found == {1: "bad_date", 2: "fetch_failed"}

@@ -101,3 +101,11 @@ def test_lstm_gradients_match_finite_differences():
         down = np.sum((lstm.predict(q, x) - y) ** 2)
         assert abs((up - down) / 2e-6 - g[name][idx]) < 1e-4
     assert lstm.n_params(lstm.init_params(6, 16, 6, 0)) == 1574
+
+
+def test_outlying_keys_do_not_fill_one_bucket(spark):
+    df = spark.createDataFrame([(k,) for k in [*range(1, 1000), 10 ** 12]], "draw_id bigint")
+    n = numbered(df, "draw_id", [F.col("draw_id")], bucket_rows=100)
+    sizes = [r["count"] for r in n.groupBy("_bucket").count().collect()]
+    assert len(sizes) == 10 and max(sizes) <= 150
+    assert sorted((r["row_no"], r["draw_id"]) for r in n.collect()) == [*((k, k) for k in range(1, 1000)), (1000, 10 ** 12)]

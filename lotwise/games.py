@@ -24,7 +24,6 @@ PRIZE_LABEL_TRANSLATIONS = {
 
 # Header texts that name the prize-table columns on ball-game pages.
 HEADER_PRIZE = "Giải thưởng"
-HEADER_RESULT = "Kết quả"
 HEADER_COUNT = "Số lượng giải"
 HEADER_VALUE = "Giá trị giải (đồng)"
 
@@ -108,16 +107,11 @@ class Game:
     last_row: int | None = None
     # Max 3D+ blanks results 3..5 on its special tier.
     blank_special_results: bool = False
-    # Max 3D Pro keeps only results marked with the "red" class.
-    red_results_only: bool = False
 
     @property
     def is_ball_game(self) -> bool:
         return self.draws_table is not None
 
-    @property
-    def result_columns(self) -> list[str]:
-        return [f"result_{i}" for i in range(1, self.result_width + 1)]
 
 
 POWER = Game(
@@ -140,7 +134,7 @@ MAX3DPLUS = Game(
 )
 MAX3DPRO = Game(
     name="max3dpro", family="max3dpro", prizes_table="max3dpro_prizes",
-    rules=RULES_MAX3DPRO, default_rule=DEFAULT_MAX3DPRO, result_width=20, red_results_only=True,
+    rules=RULES_MAX3DPRO, default_rule=DEFAULT_MAX3DPRO, result_width=20,
 )
 
 GAMES = {g.name: g for g in (POWER, MEGA, MAX3D, MAX3DPLUS, MAX3DPRO)}

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
-from lotwise.plans import history, jobs
+from lotwise.plans import analysis, history, jobs
 from lotwise.sources.tables import SCHEMAS, STORED_TABLES, empty_table
 
 
@@ -96,3 +96,62 @@ def test_fetching_retries_and_paces(spark, tmp_path):
     rows = jobs.fetch_pages(requests, transport, concurrency=2, backoff=0.01, min_interval=0.01).collect()
     found = {r["draw_id"]: (r["http_status"], r["html"], r["attempts"]) for r in rows}
     assert found == {0: (None, None, 3), 1: (200, "page one", 1), 2: (200, "busy", 2), 3: (404, "gone", 1)}
+
+
+SIX = "Match 6 numbers with the results of ball_1, ball_2, ball_3, ball_4, ball_5, and ball_6"
+OF_SIX = "numbers among the results of ball_1, ball_2, ball_3, ball_4, ball_5, ball_6"
+RULES = {
+    "power": {
+        "Jackpot 1": SIX, "JACKPOT 2 ": f"Match 5 {OF_SIX}, and also match with ball_special", "First prize": f"Match 5 {OF_SIX}",
+        "Second prize": f"Match 4 {OF_SIX}", "Third prize": f"Match 3 {OF_SIX}", None: f"Match 3 {OF_SIX}",
+    },
+    "mega": {"Jackpot": SIX, "First prize": f"Match 5 {OF_SIX}", "Second prize": f"Match 4 {OF_SIX}", "Third prize": f"Match 3 {OF_SIX}"},
+    "max3d": {
+        "Special Prize": "Match any 1 sets of 3 numbers out of 2 sets", "First prize": "Match any 1 set of 3 numbers out of 4 sets",
+        "Second prize": "Match any 1 set of 3 numbers out of 6 sets", "Third prize": "Match any 1 set of 3 numbers out of 8 sets",
+    },
+    "max3dplus": {
+        "Special Prize": "Match 2 sets of 3 numbers in any order", "First prize": "Match any 2 sets of 3 numbers out of 4 sets",
+        "Second prize": "Match any 2 sets of 3 numbers out of 6 sets", "Third prize": "Match any 2 sets of 3 numbers out of 8 sets",
+        "Fourth prize": "Match any 1 set of 3 numbers out of 20 sets", "Fifth prize": "Match any 1 set of 3 numbers out of 2 sets",
+        "Sixth prize": "Match any 1 set of 3 numbers out of 18 sets",
+    },
+    "max3dpro": {
+        "Special Prize": "Match 2 sets of 3 numbers in the correct order", "Sub - Special Prize": "Match 2 sets of 3 numbers in the correct order",
+        "First prize": "Match any 2 sets of 3 numbers out of 4 sets", "Fourth prize": "Match any 1 set of 3 numbers out of 20 sets",
+        "Sixth prize": "Match any 1 set of 3 numbers out of 18 sets",
+    },
+}
+
+
+def test_rule_texts(spark, folder):
+    def row(table, label):
+        return tuple({"prize": label, "draw_id": 1, "winning_condition": "old"}.get(f.name) for f in SCHEMAS[table].fields)
+
+    path = folder(**{f"{game}_prizes": [row(f"{game}_prizes", label) for label in rules] for game, rules in RULES.items()})
+    for game, rules in RULES.items():
+        found = getattr(analysis, f"winning_conditions_{game}")(spark, path).collect()
+        assert {r["prize"]: r["winning_condition"] for r in found} == rules
+
+
+def test_a_quick_look(spark, folder):
+    path = folder(power_draws=[draw(k, k, 11, 12, 13, 14, 15, special=None) for k in range(9, 0, -1)])
+    first = analysis.first_draws(spark, path).collect()
+    assert [r["draw_id"] for r in sorted(first, key=lambda r: r["draw_id"])] == list(range(1, len(first) + 1)) and first
+    profile = {r["column"]: (r["type"], r["non_null"], r["n_rows"]) for r in analysis.table_profile(spark, path).collect()}
+    assert profile["draw_id"] == ("bigint", 9, 9) and profile["ball_special"] == ("string", 0, 9)
+
+
+def test_audit_and_rebuild(spark, folder):
+    from test_loads import ball_page
+
+    page = "<table><tbody><tr><td><a>00002</a></td></tr></tbody></table>"
+    stale = (1, date(2024, 1, 2), "11", "02", "03", "04", "05", "06", "07")
+    fetch = lambda k: (k, "power", k, "u", None, 200, ball_page(k, "2/1/2024"))
+    path = folder(listing_pages=[(1, "power", "u", None, 200, page)], detail_pages=[fetch(1), fetch(2)], power_draws=[stale])
+    audit = {(r["table_name"], r["draw_id"]): (r["not_stored"], r["not_on_page"]) for r in jobs.stored_draw_audit(spark, path).collect()}
+    assert audit == {("power_draws", 1): (1, 1), ("power_draws", 2): (1, 0), ("power_prizes", 1): (2, 0), ("power_prizes", 2): (2, 0)}
+    tables = {r["table_name"]: tuple(r)[1:] for r in jobs.rebuild_tables(spark, path).collect()}
+    day = date(2024, 1, 2)
+    assert tables["power_draws"] == (2, 2, day, day, None) and tables["power_prizes"] == (2, 4, day, day, 26)
+    assert len(tables) == 7 and tables["max3d_prizes"] == (0, 0, None, None, None)

@@ -23,7 +23,8 @@ def exact_groups(docs: DataFrame, id: str = "doc_id", text: str = "text") -> Dat
 def drop_exact_copies(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """`docs` with one row for each different text, all columns kept.
 
-    Needs ids that are unique; of rows that repeat an id, all or none stay.
+    Needs ids that are unique; of rows that repeat an id, all or none stay, and
+    rows without an id always do.
     """
     groups = exact_groups(docs, id, text)
     copies = groups.filter(F.col("id") != F.col("keep_id")).select(F.col("id").alias(id))
@@ -35,5 +36,5 @@ def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = exact_groups(read(spark, data_dir, "documents"))
     return groups.select(
         F.col("id").alias("doc_id"), "keep_id", "group_size",
-        (F.col("id") == F.col("keep_id")).alias("kept"), "text_sha256",
+        F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256",
     )

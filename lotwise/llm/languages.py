@@ -144,7 +144,7 @@ def language(text: Column, profiles: Profiles) -> Column:
 
 def held_out(id: Column) -> Column:
     """Documents kept from training, a quarter by a checksum of the id."""
-    return F.crc32(id.cast("string")) % 4 == 2
+    return F.coalesce(F.crc32(id.cast("string")) % 4 == 2, F.lit(False))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

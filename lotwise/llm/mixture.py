@@ -145,7 +145,11 @@ def word_count(text: Column) -> Column:
 
 
 def document_mixture(spark: SparkSession, data_dir: str, weights: tuple[float, ...] = (5.0, 2.0, 1.0)) -> DataFrame:
-    """How many words a mix as large as the corpus takes from each document."""
+    """How many words a mix as large as the corpus takes from each document.
+
+    A document without words gives none.  Rows that repeat a doc_id each show
+    what is taken from all of them; a row without one shows nothing.
+    """
     docs = read(spark, data_dir, "documents")
     sizes = kept(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
     mix = Mixture(sizes, weights)

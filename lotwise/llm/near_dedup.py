@@ -132,7 +132,8 @@ def similar_documents(
     n_links counts the other documents at or above `threshold`, copies
     included.  A text of fewer than `words` words is a single shingle.  A NULL
     text or one without a word is alone in its class.  Words are what stands
-    between ASCII white space, unchanged.  Ids must be unique.
+    between ASCII white space, unchanged.  Ids must be unique; a row without one
+    has no class.
     """
     ship_package(docs.sparkSession)
     source = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))

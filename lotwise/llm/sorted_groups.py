@@ -25,6 +25,8 @@ from lotwise.session import ship_package
 
 #: Leading characters or bytes that order values before a hash does.
 ORDER_LENGTH = 24
+#: Below all ids; stands for a missing one.
+NO_ID = -(1 << 63)
 
 
 def _close(rows: pa.RecordBatch, starts: np.ndarray, run: int | None, value: pa.Scalar | None) -> pa.RecordBatch:
@@ -32,10 +34,11 @@ def _close(rows: pa.RecordBatch, starts: np.ndarray, run: int | None, value: pa.
 
     `run` numbers a run at an edge; its first row also carries the value.
     """
-    ids = rows.column("id").to_numpy(zero_copy_only=False)
+    ids = pc.fill_null(rows.column("id"), NO_ID).to_numpy()
     sizes = np.diff(np.append(starts, len(ids)))
     columns = {name: rows.column(name) for name in rows.schema.names if name != "value"}
-    columns["keep_id"] = pa.array(np.repeat(np.maximum.reduceat(ids, starts), sizes), pa.int64())
+    largest = np.repeat(np.maximum.reduceat(ids, starts), sizes)
+    columns["keep_id"] = pa.array(largest, pa.int64(), mask=largest == NO_ID)
     columns["group_size"] = pa.array(np.repeat(sizes, sizes), pa.int64())
     columns["run"] = pa.array([run] * len(ids), pa.int64())
     kind = rows.schema.field("value").type
@@ -91,7 +94,7 @@ def sorted_groups(df: DataFrame, value: str, id: str, *more, carry: tuple = (),
     """Group rows whose `value` (text or binary, not NULL) is identical.
 
     Returns a row for each row of `df`: id, the columns `carry` and `more`, keep_id (the
-    largest id with that value) and group_size.  `more` are column expressions
+    largest id with that value, NULL if none has one) and group_size.  `more` are column expressions
     of `value`, computed after the shuffle; `carry` names columns to take along.
     Without `singles`, values that occur once are left out.
     """

@@ -90,15 +90,19 @@ def parse(data: bytes) -> dict:
     head, _, rest = data.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode("utf-8", "surrogatepass").split("\r\n")[1:])
     block = rest[:int(fields["Content-Length"])]
-    number = lambda text: int(text.strip("<>").rpartition(":")[2]) if text else None
+
+    def number(name: str) -> int | None:
+        found = re.search(r"-?[0-9]+(?=>$)", fields.get(name, ""))
+        return int(found[0]) if found else None
+
     url = fields["WARC-Target-URI"]
     return {
-        "page_id": number(fields["WARC-Record-ID"]),
+        "page_id": number("WARC-Record-ID"),
         "url": None if url == "about:blank" else url,
         "digest": fields["WARC-Payload-Digest"].partition(":")[2],
         "payload_bytes": int(fields["Payload-Length"]),
         "record_type": fields["WARC-Type"],
-        "refers_to": number(fields.get("WARC-Refers-To")),
+        "refers_to": number("WARC-Refers-To"),
         "payload": None if fields["WARC-Type"] == "revisit" else block.partition(b"\r\n\r\n")[2],
     }
 

@@ -95,5 +95,16 @@ def test_repeated_lines(spark):
     docs = documents(spark, texts).withColumn("dropped", F.lit(1))
     found = {r["doc_id"]: (r["n_lines"], r["dropped"]) for r in line_dedup.repeated_lines(docs).collect()}
     assert found == {0: (4, []), 1: (5, [0, 4]), 2: (0, []), 3: (1, []), 4: (2, [0, 1]), 5: (2, []), 6: (1, [0])}
-    left = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(documents(spark, texts)).collect()}
+    cleaned = line_dedup.drop_repeated_lines(docs)
+    assert cleaned.columns == docs.columns
+    left = {r["doc_id"]: r["text"] for r in cleaned.collect()}
     assert left[1] == "something else here\n\n---" and left[0] == texts[0] and left[2] is None and left[4] == ""
+
+
+def test_rows_without_an_id(spark):
+    docs = spark.createDataFrame([(None, "one text"), (4, "one text"), (None, "other\nother"), (None, None)], "doc_id long, text string")
+    groups = sorted((r["keep_id"] or 0, r["group_size"]) for r in exact_dedup.exact_groups(docs).collect())
+    assert groups == [(0, 1), (0, 1), (4, 2), (4, 2)]
+    assert exact_dedup.drop_exact_copies(docs).count() == 4
+    assert near_dedup.drop_near_copies(docs).count() == 4
+    assert line_dedup.drop_repeated_lines(docs).exceptAll(docs).count() == 0

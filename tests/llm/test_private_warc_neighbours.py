@@ -45,13 +45,13 @@ def test_random_field_finds_what_patterns_lose(spark):
 
 def test_archives_round_trip(spark):
     big = "<p>ü</p>" * 300
-    pages = [(1, "http://a/1", big), (2, "http://a/2 x", big), (3, None, "small\r\n\r\nbody"), (4, "u", None), (5, "u", "small"), (6, "u", "small"), (7, "u", big)]
+    pages = [(1, "http://a/1", big), (2, "http://a/2 x", big), (3, None, "small\r\n\r\nbody"), (4, "u", None), (5, "u", "small"), (6, "u", "small"), (7, "u", big), (None, "u", "no id")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string").withColumn("digest", F.lit("x"))
     folder = work_path(spark, "warc")
     index = warc.write_archives(warc.mark_revisits(table), folder)
     found = {r["page_id"]: r for r in warc.read_records(index, folder).collect()}
     assert {k: (r["record_type"], r["refers_to"]) for k, r in found.items()} == {
-        1: ("revisit", 7), 2: ("revisit", 7), **{k: ("response", None) for k in (3, 4, 5, 6, 7)}}
+        1: ("revisit", 7), 2: ("revisit", 7), **{k: ("response", None) for k in (3, 4, 5, 6, 7, None)}}
     assert found[7]["payload"].decode() == big and found[3]["payload"] == b"small\r\n\r\nbody" and found[4]["payload"] == b""
     assert found[1]["payload_bytes"] == len(big.encode()) and found[1]["digest"] == found[7]["digest"]
     some = warc.read_records(index.filter("page_id IN (3, 7)"), folder)

@@ -79,6 +79,7 @@ class FamilyLoad:
         chosen = chosen_pages(parsed)
         chosen.write.parquet(path)
         self.chosen = store.spark.read.schema(chosen.schema).parquet(path)
+        self.touched = store.touched(self.chosen)
 
     def commit(self) -> int:
         """Write the family's tables together; returns how many draws were loaded.
@@ -87,15 +88,17 @@ class FamilyLoad:
         another date or a draw_id would not stay unique.
         """
         changes = {}
+        if not self.touched:
+            return 0
         for game in FAMILY_GAMES[self.family]:
             if game.is_ball_game:
                 changes[game.draws_table] = self._draws(game)
             rows = P.prize_rows(self.chosen, game)
             changes[game.prizes_table] = self.store.rewrite(
-                game.prizes_table, self.chosen, lambda stored: upsert_prizes(stored, rows, game)
+                game.prizes_table, self.touched, lambda stored: upsert_prizes(stored, rows, game)
             )
         self.store.commit(changes)
-        return self.chosen.count()
+        return sum(self.touched.values())
 
     def _draws(self, game: Game) -> dict:
         table, rows = game.draws_table, P.draw_rows(self.chosen, game)
@@ -103,7 +106,7 @@ class FamilyLoad:
         if conflicts:
             listed = ", ".join(f"{r['draw_id']} ({r['stored_date']}, now {r['draw_date']})" for r in conflicts)
             raise ValueError(f"{table}: draws stored under another date: {listed}; nothing written")
-        parts = self.store.rewrite(table, self.chosen, lambda stored: upsert_draws(stored, rows, game))
+        parts = self.store.rewrite(table, self.touched, lambda stored: upsert_draws(stored, rows, game))
         bad = key_violations(self.store.read_parts(table, parts)).limit(5).collect()
         if bad:
             raise ValueError(f"{table}: draw_id would not stay unique: {[r['draw_id'] for r in bad]}; nothing written")

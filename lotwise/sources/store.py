@@ -17,7 +17,7 @@ Layout: `<root>/<table>/<version>/part_no=<n>/*.parquet` and
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -85,21 +85,24 @@ class TableStore:
     def part_no(self, draw_id: Column) -> Column:
         return F.coalesce(F.floor(draw_id / self.part_ids), F.lit(NO_ID)).cast("long")
 
-    def rewrite(self, table: str, touched: DataFrame | None, change: Callable[[DataFrame], DataFrame]) -> dict[int, str]:
+    def touched(self, rows: DataFrame) -> dict[int, int]:
+        """How many of `rows` (draw_id) each part of a table would get."""
+        return {r[0]: r[1] for r in rows.groupBy(self.part_no(F.col("draw_id"))).count().collect()}
+
+    def rewrite(self, table: str, touched: Collection[int] | None, change: Callable[[DataFrame], DataFrame]) -> dict[int, str]:
         """Write `change` of a table's parts and return the new ones, not yet visible.
 
-        `touched` holds the draw_ids that may change; without it, all parts are
-        rewritten.  Rows are sorted by ID inside each file, so Parquet statistics
-        let lookups by draw_id skip row groups.
+        `touched` names the parts that may change; without it, all are
+        rewritten.  Rows are sorted by ID inside each file, so Parquet
+        statistics let lookups by draw_id skip row groups.
         """
         current = self.parts(table)
         old = current
         if touched is not None:
-            wanted = {r[0] for r in touched.select(self.part_no(F.col("draw_id"))).distinct().collect()}
-            if not wanted:
+            if not touched:
                 return {}
             if WHOLE not in current:
-                old = {n: path for n, path in current.items() if n in wanted}
+                old = {n: path for n, path in current.items() if n in touched}
         rows = conform(change(self._read(table, list(old.values()))), table).withColumn("part_no", self.part_no(F.col("draw_id")))
         version = f"{self.root}/{table}/{uuid.uuid4().hex}"
         rows.repartition("part_no").sortWithinPartitions("part_no", "draw_id").write.partitionBy("part_no").parquet(version)

@@ -51,7 +51,7 @@ def load_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
     draws = P.draw_rows(chosen, POWER, "fetch_id", "fetched_at")
     rejects = parsed.filter(F.col("reason").isNotNull()).drop("content").dropDuplicates(["fetch_id"])
     store.commit({
-        "newest_draws": store.rewrite("newest_draws", draws, lambda stored: _newest(stored.unionByName(draws))),
+        "newest_draws": store.rewrite("newest_draws", store.touched(draws), lambda stored: _newest(stored.unionByName(draws))),
         "rejects": store.append("rejects", rejects, batch_id),
     })
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.html import first_link_text, page_fragments
-from lotwise.functions.text import clean_amount, day_month_year, draw_key, is_digits, strip
+from lotwise.functions.text import clean_amount, day_month_year, is_digits, strip
 from lotwise.games import (
     HEADER_COUNT, HEADER_PRIZE, HEADER_VALUE, PRIZE_LABEL_TRANSLATIONS, Game,
 )
@@ -305,7 +305,3 @@ def listing_latest_ids(listings: DataFrame) -> DataFrame:
         .groupBy("family")
         .agg(F.max("latest").alias("latest_draw_id"))
     )
-
-
-def with_draw_key(df: DataFrame) -> DataFrame:
-    return df.withColumn("draw_key", draw_key(F.col("draw_id")))

@@ -5,7 +5,6 @@ import tempfile
 from datetime import date, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from lotwise.games import POWER, POWER as G
 from lotwise.operators import pages as P

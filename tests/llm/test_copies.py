@@ -1,3 +1,4 @@
+import random
 from collections import defaultdict
 
 import pytest
@@ -101,6 +102,35 @@ def test_repeated_lines(spark):
     assert left[1] == "something else here\n\n---" and left[0] == texts[0] and left[2] is None and left[4] == ""
 
 
+def test_similar_lines_match_brute_force(spark):
+    draw, lines = random.Random(4), []
+    for k in range(120):   # made-up lines, each followed by a copy with other words or scattered wrong letters
+        line = words(k, draw.randint(10, 40))
+        changed, most = list(line), len(line) // 10
+        if k % 2:
+            at = draw.randrange(len(line) - most)
+            changed[at:at + most] = draw.choices("qrstuvwxyz", k=most)
+        else:
+            for at in draw.sample(range(len(line)), draw.randint(1, most)):
+                changed[at] = draw.choice("qrstuvwxyz")
+        lines += [line, "".join(changed)]
+    similar = set()
+    for b, later in enumerate(lines):
+        for earlier in lines[:b]:
+            most = max(len(earlier), len(later)) // 10
+            if abs(len(earlier) - len(later)) <= most and line_dedup.edits(earlier.encode(), later.encode(), most) <= most:
+                similar.add(b)
+    found = {r["doc_id"] for r in line_dedup.repeated_lines(documents(spark, lines)).collect() if r["dropped"]}
+    assert len(similar) >= 120 and found <= similar
+    assert len(found) >= 0.98 * len(similar)
+
+
+def test_short_lines_with_one_edit(spark):
+    texts = ["first chapter", "first chaptor", "abcdefghij", "abcdXefghij", "next", "text"]
+    found = {r["doc_id"] for r in line_dedup.repeated_lines(documents(spark, texts)).collect() if r["dropped"]}
+    assert found == {1, 3}
+
+
 def test_rows_without_an_id(spark):
     docs = spark.createDataFrame([(None, "one text"), (4, "one text"), (None, "other\nother"), (None, None)], "doc_id long, text string")
     groups = sorted((r["keep_id"] or 0, r["group_size"]) for r in exact_dedup.exact_groups(docs).collect())

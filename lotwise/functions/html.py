@@ -1,16 +1,20 @@
 """Select the raw text fragments that the loads need from result pages.
 
 This is the only per-page Python in the ingest path.  It runs as an
-Arrow-batched pandas UDF on executors, builds a light element tree with the
-standard library's `html.parser` (entities decoded, class lists split into
-tokens, unclosed elements closed by their parent's end tag) and returns a
-struct of plain strings and string lists.  It makes no decisions: trimming,
+Arrow-batched pandas UDF on executors, builds a light element tree (entities
+decoded, class lists split into tokens, unclosed elements closed by their
+parent's end tag) and returns a struct of plain strings and string lists.
+Regular markup is cut into tags by one pattern; a page that the pattern does
+not cover whole goes through the standard library's `html.parser`, which gives
+the same tree several times slower.  It makes no decisions: trimming,
 validation, date parsing, amount cleaning, label translation and row
 selection are Spark column expressions in `lotwise.operators.pages`.
 """
 
 from __future__ import annotations
 
+import re
+from html import unescape
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -26,7 +30,8 @@ _VOID = frozenset(
 
 
 class _Node:
-    __slots__ = ("tag", "classes", "children", "parent")
+    #: `styled` is set on the root only: all elements with a class, in document order.
+    __slots__ = ("tag", "classes", "children", "parent", "styled")
 
     def __init__(self, tag, classes, parent):
         self.tag = tag
@@ -112,11 +117,73 @@ class _TreeBuilder(HTMLParser):
         self.current.children.append(data)
 
 
+_TAG = re.compile(r"""<(?:!--.*?-->|![a-zA-Z][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>)""", re.S)
+_ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"']+))?""")
+#: Elements whose content is text up to their end tag.
+_RAW = frozenset("script style title textarea".split())
+
+
+def _regular_tree(html: str) -> _Node | None:
+    """The tree of a page whose markup `_TAG` covers; None for any other page."""
+    root = current = _Node("#document", (), None)
+    root.styled = []
+    at, raw = 0, None
+    for match in _TAG.finditer(html):
+        begin = match.start()
+        if begin > at:
+            text = html[at:begin]
+            if "<" in text:
+                return None
+            current.children.append(unescape(text) if "&" in text and raw not in ("script", "style") else text)
+        at = match.end()
+        end, tag, attributes = match.groups()
+        if tag is not None:
+            tag = tag.lower()
+        if raw is not None:
+            if not end or tag != raw:
+                return None
+            raw = None
+        if tag is None:
+            continue
+        if end:
+            node = current
+            while node is not root and node.tag != tag:
+                node = node.parent
+            if node is not root:
+                current = node.parent
+            continue
+        classes = ()
+        if attributes:
+            if attributes[-1] == "/" or "<" in attributes:
+                return None
+            if "class" in attributes.lower():
+                for name, value in _ATTRIBUTE.findall(attributes):
+                    if value and name.lower() == "class":
+                        classes = tuple(unescape(value.strip("\"'")).split())
+        node = _Node(tag, classes, current)
+        current.children.append(node)
+        if classes:
+            root.styled.append(node)
+        if tag not in _VOID:
+            current = node
+        if tag in _RAW:
+            raw = tag
+    if at < len(html):
+        if "<" in html[at:]:
+            return None
+        current.children.append(unescape(html[at:]))
+    return None if raw else root
+
+
 def _tree(html: str) -> _Node:
-    builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
-    return builder.root
+    root = _regular_tree(html)
+    if root is None:
+        builder = _TreeBuilder()
+        builder.feed(html)
+        builder.close()
+        root = builder.root
+        root.styled = [node for node in root.iter() if node.classes]
+    return root
 
 
 _STRINGS = T.ArrayType(T.StringType())
@@ -140,23 +207,30 @@ def detail_fragments(html: str | None) -> dict | None:
     """Raw fragments of one result page; None for a missing page."""
     if html is None:
         return None
-    root = _tree(html)
+    by_class: dict[str, list[_Node]] = {}
+    for node in _tree(html).styled:
+        for name in node.classes:
+            by_class.setdefault(name, []).append(node)
+
+    def divs(name):
+        return [n for n in by_class.get(name, ()) if n.tag == "div"]
+
     out = {
         "title_date": None, "ball_text": None, "has_prize_table": False,
         "prize_headers": None, "prize_rows": None, "digit_rows": [], "first_link": None,
     }
-    title = root.find("div", "chitietketqua_title")
-    if title is not None:
-        h5 = title.find("h5")
+    titles = divs("chitietketqua_title")
+    if titles:
+        h5 = titles[0].find("h5")
         if h5 is not None:
             bolds = h5.find_all("b")
             if bolds:
                 out["title_date"] = bolds[-1].text()
-    ball_divs = root.find_all("div", "day_so_ket_qua_v2")
+    ball_divs = divs("day_so_ket_qua_v2")
     if ball_divs:
         out["ball_text"] = ball_divs[-1].text()
-    wrapper = root.find("div", "table-responsive")
-    table = wrapper.find("table") if wrapper is not None else None
+    wrappers = divs("table-responsive")
+    table = wrappers[0].find("table") if wrappers else None
     if table is not None:
         out["has_prize_table"] = True
         thead = table.find("thead")
@@ -167,7 +241,7 @@ def detail_fragments(html: str | None) -> dict | None:
             if tbody is not None else []
         )
     rows, seen = [], set()
-    for holder in root.find_all(cls="chitietketqua_table"):
+    for holder in by_class.get("chitietketqua_table", ()):
         for tr in holder.find_all("tr"):
             if id(tr) not in seen:
                 seen.add(id(tr))

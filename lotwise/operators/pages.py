@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lotwise.functions.html import first_link_text, page_fragments
 from lotwise.functions.text import clean_amount, day_month_year, is_digits, strip
 from lotwise.games import (
-    HEADER_COUNT, HEADER_PRIZE, HEADER_VALUE, PRIZE_LABEL_TRANSLATIONS, Game,
+    FAMILIES, HEADER_COUNT, HEADER_PRIZE, HEADER_VALUE, PRIZE_LABEL_TRANSLATIONS, Game,
 )
 
 REASONS = ("fetch_failed", "bad_date", "bad_balls", "bad_prizes")
@@ -175,15 +175,6 @@ def page_rejects(classified: DataFrame) -> DataFrame:
     )
 
 
-def rejects_log(classified: DataFrame) -> DataFrame:
-    """Rejected fetches with their whole page, for the quarantine table."""
-    return (
-        classified.filter(F.col("reason").isNotNull())
-        .select("fetch_id", "family", "draw_id", "url", "fetched_at", "http_status", "reason", "html")
-        .dropDuplicates(["fetch_id"])
-    )
-
-
 def page_rows(classified: DataFrame, family: str) -> DataFrame:
     """Content of each valid page of one family.
 
@@ -236,6 +227,14 @@ def page_content(family: str) -> Column:
     return F.struct("draw_date", balls.alias("balls"), special.alias("ball_special"), prizes.alias("prizes"))
 
 
+def any_content() -> Column:
+    """`page_content` of a classified page of whatever family."""
+    content = F.lit(None)
+    for family in FAMILIES:
+        content = F.when(F.col("family") == family, page_content(family)).otherwise(content)
+    return content
+
+
 def whole_number(digits: Column, kind: str) -> Column:
     """A text of digits as a number; one that `kind` can't hold stops the job."""
     number = digits.try_cast(kind)
@@ -260,15 +259,15 @@ def draw_rows(chosen: DataFrame, game: Game, *more: str) -> DataFrame:
     return chosen.select(*cols, *more)
 
 
-def prize_rows(chosen: DataFrame, game: Game) -> DataFrame:
-    """Prize-tier rows of `game` from chosen pages, with `row_pos` kept.
+def prize_rows(chosen: DataFrame, game: Game, *more: str) -> DataFrame:
+    """Prize-tier rows of `game` from chosen pages, with `row_pos` and the columns `more`.
 
     Three-digit games keep their share of each page's rows, right-pad the
     results with empty strings and, for Max 3D+, blank results 3..5 of the
     special tier.
     """
-    rows = chosen.select("draw_id", "draw_date", F.explode("prizes").alias("p")).select(
-        "draw_id", "draw_date", "p.*"
+    rows = chosen.select("draw_id", "draw_date", *more, F.explode("prizes").alias("p")).select(
+        "draw_id", "draw_date", *more, "p.*"
     )
     rows = rows.withColumn("number_of_prizes", whole_number(F.col("number_of_prizes"), "int"))
     rows = rows.withColumn("prize_value", whole_number(F.col("prize_value"), "bigint"))
@@ -283,25 +282,25 @@ def prize_rows(chosen: DataFrame, game: Game) -> DataFrame:
             if game.blank_special_results and i in (2, 3, 4):
                 value = F.when(F.col("prize") == "Special Prize", F.lit("")).otherwise(value)
             cols.append(value.alias(f"result_{i + 1}"))
-        rows = rows.select("draw_id", "draw_date", "row_pos", "prize", "number_of_prizes", "prize_value", *cols)
+        rows = rows.select("draw_id", "draw_date", "row_pos", "prize", "number_of_prizes", "prize_value", *cols, *more)
     else:
-        rows = rows.select("draw_id", "draw_date", "row_pos", "prize", "number_of_prizes", "prize_value")
+        rows = rows.select("draw_id", "draw_date", "row_pos", "prize", "number_of_prizes", "prize_value", *more)
     return rows
 
 
-def listing_latest_ids(listings: DataFrame) -> DataFrame:
-    """Latest published draw ID per family from listing-page fetches.
+def listing_ids(listings: DataFrame) -> DataFrame:
+    """(family, fetched_at, latest): the latest draw ID that each listing page announces.
 
     A page counts when its status is 200 and its first table body has a link
     whose trimmed text is an integer; that first link, not the largest, is
-    the page's latest ID.  The family's value is the largest over its pages.
+    the page's latest ID.
     """
     ok = (F.col("http_status") == 200) & F.col("html").isNotNull()
     text = strip(first_link_text(F.when(ok, F.col("html"))))
     latest = F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
-    return (
-        listings.select("family", latest.alias("latest"))
-        .filter(F.col("latest").isNotNull())
-        .groupBy("family")
-        .agg(F.max("latest").alias("latest_draw_id"))
-    )
+    return listings.select("family", "fetched_at", latest.alias("latest")).filter(F.col("latest").isNotNull())
+
+
+def listing_latest_ids(listings: DataFrame) -> DataFrame:
+    """Latest published draw ID per family: the largest over its listing pages."""
+    return listing_ids(listings).groupBy("family").agg(F.max("latest").alias("latest_draw_id"))

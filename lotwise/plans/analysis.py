@@ -212,7 +212,7 @@ def _conditions(spark: SparkSession, data_dir: str, game_name: str) -> DataFrame
     """Rewrite the rule texts of a stored prize table and return what is stored then."""
     game = GAMES[game_name]
     store = TableStore.create(spark, work_path(spark, "store"), data_dir, (game.prizes_table,))
-    parts = store.rewrite(game.prizes_table, None, lambda stored: rewrite_conditions(stored, game))
+    parts = store.map_rows(game.prizes_table, lambda stored: rewrite_conditions(stored, game))
     store.commit({game.prizes_table: parts})
     return store.read(game.prizes_table).select("draw_id", "draw_date", "prize", "winning_condition")
 

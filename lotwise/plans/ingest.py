@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lotwise.games import FAMILY_TABLES
 from lotwise.operators import pages as P
 from lotwise.operators.worklist import missing_draw_ids as _missing_ids
-from lotwise.plans.load import classified_pages, run_load
+from lotwise.plans.load import classified_pages, record_pages, rejects, run_load
 from lotwise.session import work_path
 from lotwise.sources.store import TableStore
 from lotwise.sources.tables import STORED_TABLES, read_table
@@ -39,8 +39,9 @@ def synced(spark: SparkSession, data_dir: str, family: str) -> TableStore:
     """A store after loading the draws that either of the family's tables lacks."""
     store = TableStore.create(spark, work_path(spark, "store"), data_dir, FAMILY_TABLES[family])
     latest = latest_ids(spark, data_dir).filter(F.col("family") == family)
-    work = _missing_ids(spark, latest, read_stored(spark, data_dir))
+    work = _missing_ids(spark, latest, {t: store.read(t) for t in FAMILY_TABLES[family]}).select("family", "draw_id").persist()
     run_load(store, read_table(spark, data_dir, "detail_pages"), family, work=work)
+    work.unpersist()
     return store
 
 
@@ -57,12 +58,11 @@ def backfilled(spark: SparkSession, data_dir: str, family: str, start: int = 1,
 def page_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detail-page fetches that cannot be loaded, with the first reason.
 
-    Writes them with their whole pages to a rejects table and lists that.
+    Parses the log into a store and lists its quarantine, which has the whole pages too.
     """
-    store = TableStore.create(spark, work_path(spark, "store"), tables=("rejects",))
-    rejects = P.rejects_log(classified_pages(read_table(spark, data_dir, "detail_pages")))
-    store.commit({"rejects": store.append("rejects", rejects, 0)})
-    return store.read("rejects").select("fetch_id", "family", "draw_id", "reason")
+    store = TableStore.create(spark, work_path(spark, "store"), tables=())
+    record_pages(store, read_table(spark, data_dir, "detail_pages"))
+    return rejects(store).select("fetch_id", "family", "draw_id", "reason")
 
 
 def latest_detail_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,12 +67,19 @@ SCHEMAS: dict[str, T.StructType] = {
     "newest_draws": _fields(
         f"draw_id BIGINT, draw_date DATE, {_BALLS}, ball_special STRING, fetch_id BIGINT, fetched_at TIMESTAMP_NTZ"
     ),
-    "rejects": _fields(
-        "fetch_id BIGINT, family STRING, draw_id BIGINT, url STRING, fetched_at TIMESTAMP_NTZ, "
-        "http_status INT, reason STRING, html STRING"
-    ),
 }
 
+_PRIZE = _fields("row_pos INT, prize STRING, number_of_prizes STRING, prize_value STRING").add("results", T.ArrayType(T.StringType()))
+#: What a valid result page says; amounts are still text.
+PAGE_CONTENT = (
+    _fields("draw_date DATE").add("balls", T.ArrayType(T.StringType())).add("ball_special", T.StringType())
+    .add("prizes", T.ArrayType(_PRIZE))
+)
+SCHEMAS["parsed_pages"] = _fields(
+    "fetch_id BIGINT, family STRING, draw_id BIGINT, url STRING, fetched_at TIMESTAMP_NTZ, "
+    "http_status INT, reason STRING, html STRING"
+).add("content", PAGE_CONTENT)
+
 STORED_TABLES = (
     "power_draws", "power_prizes", "mega_draws", "mega_prizes",
     "max3d_prizes", "max3dplus_prizes", "max3dpro_prizes",

@@ -1,8 +1,8 @@
 """Continuous load of Power draws from the page fetch log.
 
 The log is read as an append-only file stream.  Every batch is parsed once.
-Its rejects, and the draws for which it has a newer valid page than any batch
-before, go into a table store, where both become current together; readers
+What its pages say, and the draws for which it has a newer valid page than any
+batch before, go into a table store, where both become current together; readers
 always find a whole table.  A late fetch replaces a draw only if its
 (fetched_at, fetch_id) is greater, so the order of arrival does not matter.
 
@@ -19,12 +19,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lotwise.games import POWER
 from lotwise.operators import pages as P
-from lotwise.plans.load import chosen_pages, parsed_once
+from lotwise.plans.load import LOG, chosen_pages, new_parts
 from lotwise.session import work_path
 from lotwise.sources.store import TableStore
 from lotwise.sources.tables import SCHEMAS, table_path
 
-TABLES = ("newest_draws", "rejects")
+TABLES = ("newest_draws", LOG)
 
 
 def read_log(spark: SparkSession, log_path: str, max_files: int | None = None) -> DataFrame:
@@ -44,16 +44,21 @@ def _newest(draws: DataFrame) -> DataFrame:
     return draws.groupBy("draw_id").agg(best.alias("newest")).select("draw_id", "newest.*")
 
 
-def load_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-    """Bring one batch of fetched pages into the store."""
-    parsed = parsed_once(batch, POWER.family)
-    chosen = chosen_pages(parsed)
-    draws = P.draw_rows(chosen, POWER, "fetch_id", "fetched_at")
-    rejects = parsed.filter(F.col("reason").isNotNull()).drop("content").dropDuplicates(["fetch_id"])
-    store.commit({
-        "newest_draws": store.rewrite("newest_draws", store.touched(draws), lambda stored: _newest(stored.unionByName(draws))),
-        "rejects": store.append("rejects", rejects, batch_id),
-    })
+def load_batch(store: TableStore, batch: DataFrame) -> None:
+    """Bring one batch of fetched pages into the store; pages that it has already change nothing."""
+    known = store.parts(LOG)
+    parts = new_parts(store, batch, family=POWER.family)
+    changes = {LOG: parts}
+    new = store.read_parts(LOG, {n: path for n, path in parts.items() if n not in known})
+    draws = P.draw_rows(chosen_pages(new), POWER, "fetch_id", "fetched_at").persist()
+    touched = store.touched(draws)
+    if touched:
+        changes["newest_draws"] = store.rewrite("newest_draws", touched, lambda stored: _newest(stored.unionByName(draws)))
+    store.commit(changes)
+    draws.unpersist()
+    folded = store.fold(LOG)
+    if folded:
+        store.commit({LOG: folded})
 
 
 def start(spark: SparkSession, log_path: str, root: str, max_files: int | None = None, once: bool = True) -> StreamingQuery:
@@ -66,7 +71,7 @@ def start(spark: SparkSession, log_path: str, root: str, max_files: int | None =
     return (
         read_log(spark, log_path, max_files).writeStream
         .option("checkpointLocation", f"{root}/_checkpoint")
-        .foreachBatch(lambda batch, batch_id: load_batch(store, batch, batch_id))
+        .foreachBatch(lambda batch, _: load_batch(store, batch))
         .trigger(**trigger).start()
     )
 

@@ -5,13 +5,14 @@ import tempfile
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from lotwise.games import POWER, POWER as G
 from lotwise.operators import pages as P
 from lotwise.operators.upsert import upsert_draws, upsert_prizes
 from lotwise.operators.worklist import draw_id_range, missing_draw_ids
-from lotwise.plans import ingest, jobs
-from lotwise.plans.load import chosen_pages, parsed_once, run_load, select_pages
+from lotwise.plans import corrections, ingest, jobs
+from lotwise.plans.load import LOG, chosen_pages, parsed_rows, rejects, run_load, select_pages
 from lotwise.sources.store import TableStore
 from lotwise.sources.tables import SCHEMAS, read_table
 
@@ -97,7 +98,7 @@ def test_backfill_corrects_stale_draws(spark, root):
     loaded = ingest.backfill_power_draws(spark, data_dir)
     # every draw with a valid page now carries that page's balls: reloading changes nothing
     pages = select_pages(read_table(spark, data_dir, "detail_pages"), "power")
-    page_draws = P.draw_rows(chosen_pages(parsed_once(pages, "power")), POWER)
+    page_draws = P.draw_rows(chosen_pages(parsed_rows(pages)), POWER)
     assert page_draws.count() > 0 and page_draws.exceptAll(loaded).count() == 0
 
 
@@ -126,9 +127,9 @@ def digit_page(day, tiers):
             f'<table class="chitietketqua_table"><tr><th>a</th></tr>{rows}</table>')
 
 
-def fetches(spark, rows):
-    """Page-log rows (family, draw_id, html); fetch IDs and times rise in the given order."""
-    log = [(k, family, id, "u", datetime(2024, 1, 1, 0, k), 200 if html else 503, html) for k, (family, id, html) in enumerate(rows)]
+def fetches(spark, rows, first=0):
+    """Page-log rows (family, draw_id, html); fetch IDs, from `first` on, and times rise in the given order."""
+    log = [(k, family, id, "u", datetime(2024, 1, 1, 0, k), 200 if html else 503, html) for k, (family, id, html) in enumerate(rows, first)]
     return spark.createDataFrame(log, SCHEMAS["detail_pages"])
 
 
@@ -173,18 +174,18 @@ def test_all_seven_tables_from_empty(spark, store):
 def test_a_conflict_changes_nothing_and_other_families_load(spark, store):
     jobs.daily_sync(store, listing(spark, {"power": 1}), fetches(spark, [("power", 1, ball_page(1, "2/1/2024"))]))
     before = dict(store.parts("power_draws")), dict(store.parts("power_prizes"))
-    moved = fetches(spark, [("power", 1, ball_page(1, "9/1/2024")), ("power", 1, "<p>no result</p>")])
+    moved = fetches(spark, [("power", 1, ball_page(1, "9/1/2024")), ("power", 1, "<p>no result</p>")], first=10)
     with pytest.raises(ValueError, match="another date"):
         run_load(store, moved, "power", start=1)
     assert (store.parts("power_draws"), store.parts("power_prizes")) == before
 
     # Without its prizes the draw is missing again, so the daily run meets the same conflict.
     store.commit({"power_prizes": dict.fromkeys(store.parts("power_prizes"))})
-    pages = moved.unionByName(fetches(spark, [("mega", 1, ball_page(1, "3/1/2024", special=""))]))
+    pages = moved.unionByName(fetches(spark, [("mega", 1, ball_page(1, "3/1/2024", special=""))], first=20))
     found = {r["family"]: r for r in jobs.daily_sync(store, listing(spark, {"power": 1, "mega": 1}), pages).collect()}
     assert (found["power"]["loaded"], found["power"]["rejected_fetches"], found["mega"]["loaded"]) == (0, 1, 1)
     assert "draws stored under another date: 1 (2024-01-02, now 2024-01-09)" in found["power"]["error"]
-    kept = store.read("rejects").filter("family = 'power'").collect()
+    kept = rejects(store).filter("family = 'power'").collect()
     assert [(r["reason"], r["html"]) for r in kept] == [("bad_date", "<p>no result</p>")]
 
 
@@ -192,13 +193,124 @@ def test_one_new_draw_leaves_other_files_alone(spark, store):
     page = lambda id: ("power", id, ball_page(id, "2/1/2024"))
     run_load(store, fetches(spark, [page(k) for k in (1, 2, 15, 27)]), "power", start=1)
     before = dict(store.parts("power_draws"))
-    run_load(store, fetches(spark, [page(16)]), "power", start=1)
+    run_load(store, fetches(spark, [page(16)], first=10), "power", start=16, end=16)
     after = store.parts("power_draws")
     assert {n for n in after if after[n] != before[n]} == {1} and set(after) == {0, 1, 2}
     assert [r[0] for r in stored_rows(store, "power_draws", "draw_id")] == [1, 2, 15, 16, 27]
     assert TableStore(spark, store.root).parts("power_draws") == after
 
 
+def test_rejects_of_all_loads_stay(spark, store):
+    """Also when a load is repeated, or when pages of an earlier one come again."""
+    first = fetches(spark, [("power", 1, None), ("power", 2, "<p>lost</p>"), ("power", 3, ball_page(3, "2/1/2024"))])
+    later = fetches(spark, [("power", 5, "<p>gone</p>")], first=3)
+    run_load(store, first, "power", end=4)
+    run_load(store, first.unionByName(later), "power", start=2)
+    run_load(store, first.unionByName(later), "power", start=2)
+    found = sorted((r["fetch_id"], r["reason"], r["html"]) for r in rejects(store).collect())
+    assert found == [(0, "fetch_failed", None), (1, "bad_date", "<p>lost</p>"), (3, "bad_date", "<p>gone</p>")]
+
+
+def test_each_fetch_is_parsed_once_in_a_store(spark, store):
+    log = fetches(spark, [("power", k, ball_page(k, "2/1/2024")) for k in (1, 2, 3)])
+    announced = listing(spark, {"power": 4})
+    jobs.daily_sync(store, announced, log)
+    assert store.read(LOG).count() == 3
+    more = log.unionByName(fetches(spark, [("power", 4, ball_page(4, "5/1/2024")), ("power", 1, None)], first=3))
+    jobs.daily_sync(store, announced, more)
+    jobs.rebuild(store, announced, more)
+    assert corrections.audit(store).count() == 0
+    assert sorted(r["fetch_id"] for r in store.read(LOG).collect()) == [0, 1, 2, 3, 4]
+    assert store.read("power_draws").count() == 4
+
+
+def test_small_parts_of_a_log_are_put_together(spark, store):
+    for k in range(9):
+        run_load(store, fetches(spark, [("power", k + 1, None)], first=k), "power")
+    assert len(store.parts(LOG)) < 6 and store.read(LOG).count() == 9
+
+
+def test_a_part_may_have_several_files_in_order(spark, tmp_path):
+    store = TableStore.create(spark, str(tmp_path / "s"), part_ids=1000, task_draws=50)
+    log = fetches(spark, [("power", k, ball_page(k % 7 + 1, "2/1/2024")) for k in range(1, 60)])
+    more = log.withColumn("draw_id", log["draw_id"] + 100).withColumn("fetch_id", log["fetch_id"] + 100)
+    run_load(store, log.unionByName(more), "power")
+    assert set(store.parts("power_draws")) == {0}
+    rows = store.read("power_draws").selectExpr("_metadata.file_name AS file", "draw_id")
+    spans = sorted((r[1], r[2]) for r in rows.groupBy("file").agg(F.min("draw_id"), F.max("draw_id")).collect())
+    assert len(spans) > 1 and rows.count() == 118
+    assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+
+
+def test_one_draw_changes_one_range_of_a_table_taken_over(spark, tmp_path):
+    d = date(2024, 1, 2)
+    draws(spark, [(k, d, "01", "02", "03", "04", "05", "06", "07") for k in (1, 12, 13, 25)]).write.parquet(str(tmp_path / "power_draws.parquet"))
+    spark.createDataFrame([("First prize", 1, 1, k, d, "x") for k in (1, 13, 25, None)], SCHEMAS["power_prizes"]).write.parquet(
+        str(tmp_path / "power_prizes.parquet"))
+    store = TableStore.create(spark, str(tmp_path / "s"), str(tmp_path), ("power_draws", "power_prizes"), part_ids=10)
+    run_load(store, fetches(spark, [("power", 13, ball_page(13, "2/1/2024", balls="111213141516"))]), "power")
+    parts = store.parts("power_draws")
+    written = spark.read.parquet(parts[1])
+    assert set(parts) == {-2, 1} and sorted(r["draw_id"] for r in written.collect()) == [12, 13]
+    assert stored_rows(store, "power_draws", "draw_id", "ball_1") == [(1, "01"), (12, "01"), (13, "11"), (25, "01")]
+    assert store.read("power_prizes").filter("draw_id IS NULL").count() == 1 and store.read("power_prizes").count() == 5
+
+
+def test_yearly_loads_go_on_where_the_last_one_stopped(spark, store):
+    log = fetches(spark, [("power", 1, ball_page(1, "2/1/2024")), ("power", 2, None), ("power", 2, ball_page(2, "3/1/2024")),
+                          ("power", 1, ball_page(1, "9/1/2024")), ("mega", 9, None)])
+    years = F.element_at(F.array(*[F.lit(y) for y in (2019, 2019, 2021, 2021, 2021)]), (F.col("fetch_id") + 1).cast("int"))
+    log = log.withColumn("fetched_at", F.make_timestamp_ntz(years, F.lit(6), F.lit(1), F.lit(0), F.lit(0), F.col("fetch_id")))
+    pages = listing(spark, {"power": 2}).withColumn("fetched_at", F.lit(datetime(2019, 5, 1)).cast("timestamp_ntz"))
+    runs = {(r["year"], r["family"]): tuple(r)[2:] for r in jobs.yearly_loads(store, pages, log).collect()}
+    assert len(runs) == 8
+    assert runs[2019, "power"] == (2, 2, 1, 1, 1, 1) and runs[2021, "power"] == (2, 1, 1, 0, 0, 1)
+    assert runs[2021, "mega"] == (None, 0, 0, 0, 1, 1)
+    assert stored_rows(store, "power_draws", "draw_id", "draw_date") == [(1, date(2024, 1, 2)), (2, date(2024, 1, 3))]
+    again = jobs.yearly_loads(store, pages, log).collect()
+    assert sum(r["loaded"] for r in again) == 0 and again[-4]["all_rejects"] == 1
+
+
+def test_repair_removes_what_no_reload_removes(spark, store):
+    log = fetches(spark, [("power", k, ball_page(k, "2/1/2024")) for k in (1, 2)])
+    run_load(store, log, "power")
+    good = store.read("power_prizes")
+    wrong = good.filter("draw_id = 1").limit(1)
+    stale = good.withColumn("number_of_prizes", F.when(F.col("draw_id") == 2, 99).otherwise(F.col("number_of_prizes")))
+    surplus = wrong.withColumn("draw_date", F.lit(date(2024, 1, 3))).unionByName(wrong).unionByName(wrong.withColumn("draw_id", F.lit(7).cast("long")))
+    path = f"{store.root}/made-wrong"
+    stale.unionByName(surplus).write.parquet(path)
+    store.commit({"power_prizes": {0: path}})
+    found = {r["table_name"]: tuple(r)[1:] for r in corrections.repair(store).collect()}
+    assert len(found) == 7 and found["power_prizes"] == (2, 4, 2, 5) and found["power_draws"] == (0, 0, 0, 2)
+    assert store.read("power_prizes").filter("draw_id < 7").exceptAll(good.filter("draw_id < 7")).count() == 0
+    assert all(tuple(r)[1:4] == (0, 0, 0) for r in corrections.repair(store).collect())
+
+
+def test_corrections_between_successive_pages(spark, tmp_path):
+    """Against a plain loop over the valid pages of each draw in order of time."""
+    tier = '<tr><td>Giải Nhất</td><td>o</td><td>12</td><td>40.000.000 đồng</td></tr>'
+    pages = [ball_page(1, "2/1/2024"), None, ball_page(1, "2/1/2024"), ball_page(1, "3/1/2024", winners="4"),
+             ball_page(1, "3/1/2024", winners="4").replace(tier, ""), ball_page(1, "3/1/2024", balls="110203040506", winners="4")]
+    log = fetches(spark, [("power", 1, page) for page in pages])
+    late = log.withColumn("fetched_at", F.expr("fetched_at + make_dt_interval(CAST(fetch_id / 4 AS INT))"))
+    late.unionByName(late).write.parquet(str(tmp_path / "detail_pages.parquet"))
+    found = {(r["table_name"], r["fetch_id"], r["prize"], r["column_name"]): (r["old_value"], r["new_value"], r["change"])
+             for r in corrections.late_corrections(spark, str(tmp_path)).collect()}
+    days = ("2024-01-02", "2024-01-03", None)
+    assert found == {
+        ("power_draws", 3, "", "draw_date"): days, ("power_prizes", 3, "Jackpot 1", "draw_date"): days,
+        ("power_prizes", 3, "First prize", "draw_date"): days, ("power_prizes", 3, "Jackpot 1", "number_of_prizes"): ("1", "4", 3),
+        ("power_prizes", 4, "First prize", "draw_date"): ("2024-01-03", None, None),
+        ("power_prizes", 4, "First prize", "number_of_prizes"): ("12", None, None),
+        ("power_prizes", 4, "First prize", "prize_value"): ("40000000", None, None),
+        ("power_prizes", 5, "First prize", "draw_date"): (None, "2024-01-03", None),
+        ("power_prizes", 5, "First prize", "number_of_prizes"): (None, "12", None),
+        ("power_prizes", 5, "First prize", "prize_value"): (None, "40000000", None),
+        ("power_draws", 5, "", "ball_1"): ("01", "11", None),
+    }
+
+
 def test_an_amount_too_large_for_its_column_stops_the_load(spark, store):
     pages = fetches(spark, [("power", 1, ball_page(1, "2/1/2024", winners="3.000.000.000"))])
     with pytest.raises(Exception, match="does not fit"):

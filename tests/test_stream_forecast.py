@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lotwise.games import POWER
 from lotwise.operators import pages as P
-from lotwise.plans import forecast, ingest
+from lotwise.plans import forecast, ingest, load
 from lotwise.sources.store import TableStore
 from lotwise.sources.tables import SCHEMAS, read_table
 from lotwise.streaming import power_stream
@@ -23,7 +23,7 @@ def test_stream_matches_batch(spark, root, tmp_path):
     classified = ingest.classified_pages(read_table(spark, data_dir, "detail_pages"))
     want = P.draw_rows(P.newest_valid(P.page_rows(classified, "power")), POWER, "fetch_id", "fetched_at")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    rejects = store.read("rejects")
+    rejects = load.rejects(store)
     assert rejects.filter(F.col("family") != "power").count() == 0
     assert rejects.count() == P.page_rejects(classified).filter(F.col("family") == "power").count()
 
@@ -42,7 +42,7 @@ def test_stream_in_batches_with_late_fetches_and_a_restart(spark, tmp_path):
     def run():
         power_stream.start(spark, log, root, max_files=1).awaitTermination()
         store = TableStore.open(spark, root, power_stream.TABLES)
-        return {r["draw_id"]: (r["ball_1"], r["fetch_id"]) for r in store.read("newest_draws").collect()}, store.read("rejects").count()
+        return {r["draw_id"]: (r["ball_1"], r["fetch_id"]) for r in store.read("newest_draws").collect()}, load.rejects(store).count()
 
     fetch(1, 10, "110203040506")
     fetch(2, 5, "220203040506")          # late and older: loses
@@ -55,8 +55,8 @@ def test_stream_in_batches_with_late_fetches_and_a_restart(spark, tmp_path):
 
     # A batch that is run again after a stop changes nothing.
     store = TableStore.open(spark, root, power_stream.TABLES)
-    power_stream.load_batch(store, read_log_rows(spark, log, 5), max(store.parts("rejects")))
-    assert store.read("newest_draws").count() == 2 and store.read("rejects").count() == 1
+    power_stream.load_batch(store, read_log_rows(spark, log, 5))
+    assert store.read("newest_draws").count() == 2 and load.rejects(store).count() == 1
 
 
 def read_log_rows(spark, log, fetch_id):

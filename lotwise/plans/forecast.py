@@ -296,6 +296,28 @@ def forecast_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return rmse(lstm_predict(spark, data_dir))
 
 
+def next_draw_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast the draw after the newest stored one, by a model trained on all draws.
+
+    Nothing comes back if there are too few draws to train and to validate on.
+    """
+    schema = "after_draw_id bigint, position int, predicted double, number int"
+    rows = split(_feats(spark, data_dir), test_size=0.0)
+    path = work_path(spark, "windows")
+    windows(rows).write.parquet(path)
+    trained_on = spark.read.parquet(path)
+    if trained_on.count() < 2:
+        return spark.createDataFrame([], schema)
+    train = validation_roles(trained_on)
+    model = fit(train.filter(F.col("role") == "fit"), train.filter(F.col("role") == "validation"))
+    save_model(spark, model, work_path(spark, "lstm"))
+    newest = rows.orderBy(F.desc("row_no")).limit(N_PREV).agg(
+        F.max("draw_id").alias("draw_id"),
+        F.transform(F.array_sort(F.collect_list(F.struct("row_no", "features"))), lambda r: r["features"].cast("array<double>")).alias("x"))
+    coming = predict(newest.withColumn("y", F.array_repeat(F.lit(0.0), len(BALLS))), model.params)
+    return coming.select(F.col("draw_id").alias("after_draw_id"), "position", "predicted", F.bround("predicted", 0).cast("int").alias("number"))
+
+
 # ---- the same results in plain SQL, as independent checks ---------------------
 
 _INTS = [f"TRY_CAST(ball_{i} AS INTEGER)" for i in range(1, 7)]

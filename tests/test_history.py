@@ -5,7 +5,8 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
-from lotwise.plans import analysis, history, jobs
+from lotwise.games import POWER
+from lotwise.plans import analysis, corrections, history, jobs, patterns
 from lotwise.sources.tables import SCHEMAS, STORED_TABLES, empty_table
 
 
@@ -98,6 +99,30 @@ def test_fetching_retries_and_paces(spark, tmp_path):
     assert found == {0: (None, None, 3), 1: (200, "page one", 1), 2: (200, "busy", 2), 3: (404, "gone", 1)}
 
 
+def test_all_tasks_share_one_rate_of_requests(spark):
+    requests = spark.createDataFrame([("power", k, "u") for k in range(12)], "family string, draw_id bigint, url string")
+    rows = jobs.fetch_pages(requests, lambda url, timeout: (200, "page"), concurrency=4, min_interval=0.1).collect()
+    times = sorted(r["fetched_at"].timestamp() for r in rows)
+    assert len(rows) == 12 and times[-1] - times[0] > 11 * 0.1 - 0.09
+
+
+def test_returning_numbers(spark, folder):
+    """Against a plain loop over pairs of draws; draws that do not count take no place."""
+    import random
+
+    pick = random.Random(2)
+    balls = [sorted(pick.sample(range(1, 13), 6)) for _ in range(40)]
+    rows = [draw(3 * k, *b) for k, b in enumerate(balls, 1)] + [draw(4, 1, 1, 2, 3, 4, 5), draw(7, 1, 2, 3, 4, 5, 56)]
+    found = {r["lag"]: r for r in patterns.draw_independence(spark, folder(power_draws=rows)).collect()}
+    assert sorted(found) == list(range(1, 31))
+    for lag, r in found.items():
+        pairs = list(zip(balls, balls[lag:]))
+        assert (r["n_pairs"], r["repeats"]) == (len(pairs), sum(len(set(a) & set(b)) for a, b in pairs))
+    same = spark.createDataFrame([draw(1, *balls[0]), draw(2, *balls[0])], SCHEMAS["power_draws"])
+    two = patterns._returns(same, POWER).collect()
+    assert [(r["lag"], r["repeats"], round(r["z"], 9)) for r in two] == [(1, 6, round(54 ** 0.5, 9))]
+
+
 SIX = "Match 6 numbers with the results of ball_1, ball_2, ball_3, ball_4, ball_5, and ball_6"
 OF_SIX = "numbers among the results of ball_1, ball_2, ball_3, ball_4, ball_5, ball_6"
 RULES = {
@@ -149,7 +174,7 @@ def test_audit_and_rebuild(spark, folder):
     stale = (1, date(2024, 1, 2), "11", "02", "03", "04", "05", "06", "07")
     fetch = lambda k: (k, "power", k, "u", None, 200, ball_page(k, "2/1/2024"))
     path = folder(listing_pages=[(1, "power", "u", None, 200, page)], detail_pages=[fetch(1), fetch(2)], power_draws=[stale])
-    audit = {(r["table_name"], r["draw_id"]): (r["not_stored"], r["not_on_page"]) for r in jobs.stored_draw_audit(spark, path).collect()}
+    audit = {(r["table_name"], r["draw_id"]): (r["not_stored"], r["not_on_page"]) for r in corrections.stored_draw_audit(spark, path).collect()}
     assert audit == {("power_draws", 1): (1, 1), ("power_draws", 2): (1, 0), ("power_prizes", 1): (2, 0), ("power_prizes", 2): (2, 0)}
     tables = {r["table_name"]: tuple(r)[1:] for r in jobs.rebuild_tables(spark, path).collect()}
     day = date(2024, 1, 2)

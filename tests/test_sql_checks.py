@@ -6,7 +6,7 @@ import os
 import pytest
 
 from conftest import duck, rows_of
-from lotwise.plans import analysis, forecast, history, ingest
+from lotwise.plans import analysis, forecast, history, ingest, patterns, publish
 
 CASES = {
     "enriched_draws": (analysis.enriched_draws, analysis.ENRICHED_DRAWS_SQL),
@@ -45,6 +45,8 @@ CASES = {
     "number_overdue": (history.number_overdue, history.NUMBER_OVERDUE_SQL),
     "jackpot_rollovers": (history.jackpot_rollovers, history.JACKPOT_ROLLOVERS_SQL),
     "three_digit_result_frequency": (history.three_digit_result_frequency, history.THREE_DIGIT_RESULT_FREQUENCY_SQL),
+    "number_combinations": (patterns.number_combinations, patterns.NUMBER_COMBINATIONS_SQL),
+    "publish_results": (publish.publish_results, publish.PUBLISH_RESULTS_SQL),
     "missing_draw_ids": (ingest.missing_draw_ids, ingest.MISSING_DRAW_IDS_SQL),
 }
 

@@ -34,6 +34,8 @@ from lotwise.sources.tables import table_path
 
 #: Words whose ids a Python worker remembers before it starts afresh.
 WORD_CACHE = 200_000
+#: Arcs whose state is remembered likewise.
+ARC_CACHE = 50_000
 #: Text up to this character is split by a pattern of plain character sets.
 LAST_FAST_CHAR = 0x52F
 #: The state before any token; the others are named by the token that leads there.
@@ -130,7 +132,7 @@ class Automaton:
                 arc = here << 20 | token
                 ok = seen.get(arc)
                 if ok is None:
-                    if len(seen) > WORD_CACHE:
+                    if len(seen) > ARC_CACHE:
                         seen.clear()
                     ok = seen[arc] = self.has_arc(here, token)
                 if ok:
@@ -154,7 +156,8 @@ class Codec:
 
     def __init__(self, spec: str):
         model = json.loads(spec)
-        self.spec = spec
+        # The library needs only the rules for splitting, not the vocabulary.
+        self.split_rules = json.dumps({**model, "added_tokens": [], "post_processor": None, "model": {"type": "BPE", "vocab": {}, "merges": []}})
         self.automaton = Automaton(model["model"]["vocab"], model["model"]["merges"])
         self.ids_of = {t["content"]: t["id"] for t in model["added_tokens"]}
         self.labels = list(self.automaton.label)
@@ -183,7 +186,7 @@ class Codec:
         if self.splitter is None:
             from tokenizers import Tokenizer
 
-            self.splitter = Tokenizer.from_str(self.spec).pre_tokenizer
+            self.splitter = Tokenizer.from_str(self.split_rules).pre_tokenizer
         return [text[a:b] for _, (a, b) in self.splitter.pre_tokenize_str(text)]
 
     def encode(self, text: str) -> bytes:
@@ -219,7 +222,7 @@ class _Words(dict):
         return packed
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _codec(spec: str) -> Codec:
     return Codec(spec)
 

@@ -32,7 +32,7 @@ SPACE = 0x20
 @lru_cache(maxsize=1)
 def _folding() -> np.ndarray:
     """For each code point its lower-case letter, or a space."""
-    table = np.full(0x110000, SPACE, np.int64)
+    table = np.full(0x110000, SPACE, np.uint32)
     for c in range(0x110000):
         if (char := chr(c)).isalpha():
             lower = char.lower()
@@ -46,7 +46,7 @@ def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     last = np.array([SPACE])   # up to two characters before the piece
     for at in range(0, len(text), PIECE):
         codes = np.frombuffer(text[at:at + PIECE].encode("utf-32-le", "surrogatepass"), np.uint32)
-        folded = np.append(_folding()[codes], np.full(int(at + PIECE >= len(text)), SPACE))
+        folded = np.append(_folding()[codes].astype(np.int64), np.full(int(at + PIECE >= len(text)), SPACE))
         before = np.append(last[-1], folded[:-1])
         new = folded[(folded != SPACE) | (before != SPACE)]
         if not len(new):

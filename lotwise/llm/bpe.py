@@ -23,6 +23,7 @@ import os
 import re
 import struct
 import unicodedata
+from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -203,6 +204,11 @@ class Codec:
                 out.extend(map(self.words.__getitem__, self._split(part)))
         return b"".join(out)
 
+    def forget(self) -> None:
+        """Give back the memory of remembered words."""
+        self.words.clear()
+        self.automaton.seen.clear()
+
     def decode(self, ids: bytes) -> str:
         """Text of packed ids; bytes that are not UTF-8 become U+FFFD."""
         tokens = struct.unpack(f"<{len(ids) // 4}I", ids)
@@ -236,9 +242,13 @@ class Tokenizer:
             shared = spark.sparkContext.broadcast(file.read())
 
         @F.arrow_udf("binary")
-        def encode(texts: pa.Array) -> pa.Array:
+        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             codec = _codec(shared.value)
-            return pa.array([codec.encode(t or "") for t in _strings(texts)], pa.binary())
+            try:
+                for texts in batches:
+                    yield pa.array([codec.encode(t or "") for t in _strings(texts)], pa.binary())
+            finally:   # the worker may go on with other work
+                codec.forget()
 
         @F.arrow_udf("string")
         def decode(ids: pa.Array) -> pa.Array:

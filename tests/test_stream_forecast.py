@@ -77,6 +77,17 @@ def test_training_lowers_the_loss_and_scores(spark, tmp_path):
     assert predictions.count() == 6 * windows == 180
 
 
+def test_forecast_of_the_coming_draw(spark, tmp_path):
+    """One forecast per position, after the newest draw; none with too few draws to validate on."""
+    rows = [(2 * k, date(2024, 1, 1), *(f"{b + k % 3:02d}" for b in (1, 9, 17, 25, 33, 41)), "01") for k in range(1, 61)]
+    for name, part in (("all", rows), ("few", rows[:31])):
+        spark.createDataFrame(part, SCHEMAS["power_draws"]).write.parquet(str(tmp_path / name / "power_draws.parquet"))
+    found = sorted(forecast.next_draw_forecast(spark, str(tmp_path / "all")).collect(), key=lambda r: r["position"])
+    assert [(r["after_draw_id"], r["position"]) for r in found] == [(120, p) for p in range(1, 7)]
+    assert all(r["number"] == round(r["predicted"]) for r in found)
+    assert forecast.next_draw_forecast(spark, str(tmp_path / "few")).collect() == []
+
+
 def test_split_training_uses_as_many_jobs(spark):
     """Several tasks train apart and their weights are averaged."""
     rows = [(k, [[float(k % 7)] * 6] * 3, [float(k % 7)] * 6) for k in range(400)]

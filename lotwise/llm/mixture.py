@@ -5,12 +5,15 @@ sequence, one for each slot, fall into the sources' shares of the unit
 interval, so every stretch of the schedule holds the sources in proportion.
 Each source's documents are shuffled, laid end to end and cut into blocks of
 the same number of words; its n-th slot takes its n-th block, and starts again
-after the last.
+after the last.  A source gets as many slots as its target needs, and the last
+of them takes only the words that are still missing, so small sources meet their
+targets too.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -20,7 +23,8 @@ from pyspark.sql import functions as F
 from lotwise.llm.tables import kept, read
 from lotwise.session import ship_package
 
-GOLDEN = (5 ** 0.5 - 1) / 2
+#: The golden ratio's fraction in 64 bits: multiples, cut to 64 bits, are the points.
+GOLDEN = 0x9E3779B97F4A7C15
 #: Words in a slot.  Smaller slots come nearer the targets and make more rows.
 BLOCK_WORDS = 64
 #: Slots, and rows of a source, that one task ranks at a time.
@@ -57,31 +61,44 @@ def _offsets(df: DataFrame, by: str, part: str, amount) -> DataFrame:
     )
 
 
-def schedule(spark: SparkSession, shares: list[float], slots: int) -> DataFrame:
-    """(slot, source_no, turn): whose turn each slot is, and which turn of theirs."""
+def schedule(spark: SparkSession, turns: list[int]) -> DataFrame:
+    """(slot, source_no, turn) for exactly `turns` turns of each source.
+
+    The points give each source its number of slots to within a few.  Turns too
+    many are left out; missing ones share slots spread over the whole schedule.
+    """
     ship_package(spark)
-    bounds = np.cumsum(shares) / math.fsum(shares)
+    slots = sum(turns)
+    bounds = np.array([min(n * 2 ** 64 // max(1, slots), 2 ** 64 - 1) for n in accumulate(turns)], np.uint64)
 
     @F.pandas_udf("int")
     def owner(slot: pd.Series) -> pd.Series:
-        points = (slot.to_numpy() + 1) * GOLDEN % 1.0
+        points = (slot.to_numpy().astype(np.uint64) + np.uint64(1)) * np.uint64(GOLDEN)
         return pd.Series(np.minimum(np.searchsorted(bounds, points, side="right"), len(bounds) - 1))
 
     rows = spark.range(slots).select(F.col("id").alias("slot"), F.floor(F.col("id") / RANKED).alias("_part"))
     rows = kept(rows.withColumn("source_no", owner.asNondeterministic()("slot")), "schedule")
+    needed = spark.createDataFrame(list(enumerate(turns)), "source_no int, _needed long")
     turn = F.row_number().over(Window.partitionBy("source_no", "_part").orderBy("slot")) - 1
-    return (
+    met = (
         rows.withColumn("_turn", turn)
         .join(_offsets(rows, "source_no", "_part", F.count("*")), ["source_no", "_part"])
         .select("slot", "source_no", (F.col("_start") + F.col("_turn")).alias("turn"))
+        .join(F.broadcast(needed), "source_no").filter("turn < _needed")
     )
+    given = rows.groupBy("source_no").agg(F.count("*").alias("_given"))
+    missing = needed.join(given, "source_no", "left").withColumn("_given", F.coalesce("_given", F.lit(0))).filter("_given < _needed")
+    missing = missing.select("source_no", F.explode(F.sequence("_given", F.col("_needed") - 1)).alias("turn"))
+    place = F.pmod(F.xxhash64("source_no", "turn"), F.lit(max(1, slots)))
+    return met.select("slot", "source_no", "turn").unionByName(missing.withColumn("slot", place))
 
 
 def blocks(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Cut each source's shuffled documents into blocks of equally many words.
 
     `docs` has doc_id, source_no and size; returns a row for each piece of a
-    document inside a block: doc_id, source_no, block, words.
+    document inside a block: doc_id, source_no, block, words, and `at`, the words
+    of the block before it.
     """
     slices = max(1, math.ceil(docs.count() / RANKED))
     rows = docs.filter("size > 0").withColumn("_order", F.xxhash64("doc_id", "size")).withColumn("_part", F.pmod("_order", F.lit(slices)))
@@ -94,8 +111,17 @@ def blocks(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     )
     first, last = F.floor(F.col("begin") / block_words), F.floor((F.col("end") - 1) / block_words)
     pieces = laid.withColumn("block", F.explode(F.sequence(first, last)))
-    words = F.least("end", (F.col("block") + 1) * block_words) - F.greatest("begin", F.col("block") * block_words)
-    return pieces.select("doc_id", "source_no", "block", words.cast("long").alias("words"))
+    start = F.greatest("begin", F.col("block") * block_words)
+    words = F.least("end", (F.col("block") + 1) * block_words) - start
+    at = start - F.col("block") * block_words
+    return pieces.select("doc_id", "source_no", "block", words.cast("long").alias("words"), at.cast("long").alias("at"))
+
+
+def turns_needed(size: int, goal: int, block_words: int) -> tuple[int, int]:
+    """Turns in which a source of `size` words gives `goal`, and the words of the last one."""
+    epochs, rest = divmod(goal, size) if size else (0, 0)
+    turns = epochs * -(-size // block_words) + -(-rest // block_words)
+    return turns, rest % block_words or block_words
 
 
 class Mixture:
@@ -121,22 +147,32 @@ class Mixture:
         numbered = docs.join(F.broadcast(self.sources), docs["source"].eqNullSafe(self.sources["source"]))
         self.docs = numbered.select("doc_id", "size", "source_no", "source_size", "target")
         self.pieces = blocks(self.docs, block_words)
-        slots = schedule(spark, [goal[i] for i in sizes] if total else [1.0], round(total / block_words + 0.5) if total else 0)
+        needed = [turns_needed(sizes[i], round(goal[i]), block_words) for i in sizes]
+        last = spark.createDataFrame([(i, *n) for i, n in enumerate(needed)], "source_no int, turns long, rest long")
         count = F.ceil(F.col("source_size") / block_words)
         self.slots = (
-            slots.join(F.broadcast(self.sources), "source_no").filter(F.col("turn") < MOST_REPEATS * count)
-            .select("slot", "source_no", (F.col("turn") % count).alias("block"), F.floor(F.col("turn") / count).alias("epoch"))
+            schedule(spark, [n for n, _ in needed])
+            .join(F.broadcast(self.sources.join(last, "source_no")), "source_no")
+            .select("slot", "source_no", (F.col("turn") % count).alias("block"), F.floor(F.col("turn") / count).alias("epoch"),
+                    F.when(F.col("turn") == F.col("turns") - 1, F.col("rest")).otherwise(F.lit(block_words)).alias("most"))
         )
+        self.block_words = block_words
 
     def mixed(self) -> DataFrame:
         """The mix in pieces: slot, epoch, doc_id, words; order by slot to read it."""
-        return self.slots.join(self.pieces, ["source_no", "block"]).select("slot", "epoch", "doc_id", "words")
+        words = F.least("words", F.col("most") - F.col("at"))
+        used = self.slots.join(self.pieces, ["source_no", "block"]).withColumn("words", words)
+        return used.filter("words > 0").select("slot", "epoch", "doc_id", "words")
 
     def taken(self) -> DataFrame:
         """Words that the mix takes from each document that it uses: doc_id, taken."""
-        uses = self.slots.groupBy("source_no", "block").agg(F.count("*").alias("uses"))
+        whole = F.col("most") == self.block_words
+        uses = self.slots.groupBy("source_no", "block").agg(
+            F.count_if(whole).alias("uses"), F.coalesce(F.max(F.when(~whole, F.col("most"))), F.lit(0)).alias("rest")
+        )
         used = self.pieces.join(uses, ["source_no", "block"])
-        return used.groupBy("doc_id").agg(F.sum(F.col("words") * F.col("uses")).alias("taken"))
+        words = F.col("words") * F.col("uses") + F.greatest(F.lit(0), F.least("words", F.col("rest") - F.col("at")))
+        return used.groupBy("doc_id").agg(F.sum(words).alias("taken")).filter("taken > 0")
 
 
 def word_count(text: Column) -> Column:

@@ -27,12 +27,49 @@ def test_sources_come_near_their_targets(spark):
     for doc, count in taken.items():
         assert count <= 3 * sizes[doc]
         totals[sources[doc]] += count
-    assert all(abs(totals[s] - goals[s]) <= 16 * 8 for s in goals)
+    assert all(abs(totals[s] - goals[s]) <= 0.5 for s in goals)
     assert sum(r["words"] for r in mix.mixed().collect()) == sum(taken.values())
     again = mixture.Mixture(docs.repartition(7), (5.0, 2.0, 1.0), block_words=16)
     assert {r["doc_id"]: r["taken"] for r in again.taken().collect()} == taken
 
 
+def test_every_small_source_meets_its_target(spark, tmp_path):
+    texts, sources = [], []
+    for k in range(150):   # made-up sources of 5 to 60 words in one to three documents, beside three large ones
+        for part in range(k % 3 + 1):
+            texts.append(words(k + part, (5 + k * 55 // 149) // (k % 3 + 1) or 1))
+            sources.append(f"small {k:03}")
+    for k in range(300):
+        texts.append(words(k, 150))
+        sources.append(("large a", "large b", None)[k % 3])
+    texts += [None, "", texts[0], texts[0]]
+    sources += ["large a", "silent", "large a", None]
+    documents(spark, texts, source=sources).withColumn("taken", F.lit("x")).write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r["doc_id"]: r for r in mixture.document_mixture(spark, str(tmp_path)).collect()}
+    assert len(found) == len(texts)
+
+    size = [len((t or "").split()) for t in texts]
+    of_source = defaultdict(int)
+    for s, n in zip(sources, size):
+        of_source[s] += n
+    names = sorted(of_source, key=lambda s: (s is None, s or ""))
+    goals, open_, rest = {}, set(names), sum(size)
+    weight = {s: (5, 2, 1)[k % 3] for k, s in enumerate(names)}
+    while open_:   # shares by weight, until none is above three times its size
+        unit = rest / sum(weight[s] for s in open_)
+        above = {s for s in open_ if weight[s] * unit > 3 * of_source[s]}
+        goals |= {s: 3 * of_source[s] if above else weight[s] * unit for s in above or open_}
+        rest -= sum(goals[s] for s in above)
+        open_ = open_ - above if above else set()
+    taken = defaultdict(int)
+    for k, row in found.items():
+        assert (row["size"], row["source_size"]) == (size[k], of_source[sources[k]])
+        assert row["target"] == pytest.approx(goals[sources[k]])
+        assert 0 <= row["taken"] <= 3 * size[k]
+        taken[sources[k]] += row["taken"]
+    assert all(abs(taken[s] - goals[s]) <= 0.5 + 1e-6 for s in names)
+
+
 def test_mixing_nothing(spark):
     empty = documents(spark, []).select("doc_id", "source", F.lit(0).cast("long").alias("size"))
     assert mixture.Mixture(empty, (1.0,)).taken().count() == 0

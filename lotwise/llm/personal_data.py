@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -120,46 +121,65 @@ def _features(segment: str, before: str, after: str) -> np.ndarray:
     ], np.float64)
 
 
+def segments(text: str, tokens: list[tuple[int, int]]) -> Iterator[tuple[int, int, np.ndarray]]:
+    """(first token, token after the last, features) of the candidate segments, by first token."""
+    has_at = bool(tokens) and "@" in text[tokens[0][0]:tokens[-1][1]]
+    for i, (a, b) in enumerate(tokens):
+        if text[a] not in "+(" and not text[a:b].isalnum():
+            continue
+        dots = 0
+        for j in range(i, min(len(tokens), i + MOST_TOKENS)):
+            stop = tokens[j][1]
+            dots += text[stop - 1] == "."
+            if dots > 3 and not has_at:   # no number has more
+                break
+            if text[stop - 1].isalnum() and (stop - a >= 7):
+                yield i, j + 1, features(text, a, stop)
+
+
 class Lattice:
     """The candidate segments of one stretch, by the token at which they end."""
 
     def __init__(self, text: str, start: int, end: int):
         tokens = [m.span() for m in _TOKEN.finditer(text, start, end)]
-        self.bounds = [a for a, _ in tokens] + [end]
-        self.arcs: list[list[tuple[int, np.ndarray]]] = [[] for _ in self.bounds]
-        has_at = "@" in text[start:end]
-        for i, (a, b) in enumerate(tokens):
-            if text[a] not in "+(" and not text[a:b].isalnum():
-                continue
-            dots = 0
-            for j in range(i, min(len(tokens), i + MOST_TOKENS)):
-                stop = tokens[j][1]
-                dots += text[stop - 1] == "."
-                if dots > 3 and not has_at:   # no number has more
-                    break
-                if text[stop - 1].isalnum() and (stop - a >= 7):
-                    self.arcs[j + 1].append((i, features(text, a, stop)))
-
-
-def best(lattice: Lattice, weights: np.ndarray) -> list[tuple[int, int, int]]:
-    """The best entities (kind, start, end) of a stretch; a token outside scores 0."""
-    n = len(lattice.arcs)
-    score, back = np.zeros(n), [None] * n
-    for j in range(1, n):
-        score[j] = score[j - 1]
-        for i, seen in lattice.arcs[j]:
-            kinds = weights @ seen
-            kind = int(kinds.argmax())
-            if score[i] + kinds[kind] > score[j]:
-                score[j], back[j] = score[i] + kinds[kind], (i, kind)
-    spans, j = [], n - 1
+        self.arcs: list[list[tuple[int, np.ndarray]]] = [[] for _ in range(len(tokens) + 1)]
+        for i, j, seen in segments(text, tokens):
+            self.arcs[j].append((i, seen))
+
+
+def best(text: str, start: int, end: int, weights: np.ndarray) -> list[tuple[int, int, int]]:
+    """The best entities (kind, start, end) of a stretch of any length; a token outside scores 0.
+
+    Segments are scored as they come up and not kept.
+    """
+    tokens = [m.span() for m in _TOKEN.finditer(text, start, end)]
+    score, entering = [0.0] * (len(tokens) + 1), [-np.inf] * (len(tokens) + 1)
+    back: list[tuple[int, int] | None] = [None] * (len(tokens) + 1)
+    done = 0
+
+    def settle(stop: int) -> None:
+        """Decide for all places up to `stop` whether an entity ends there."""
+        nonlocal done
+        while done < stop:
+            done += 1
+            score[done] = max(score[done - 1], entering[done])
+            if entering[done] <= score[done - 1]:
+                back[done] = None
+
+    for i, j, seen in segments(text, tokens):
+        settle(i)
+        kinds = weights @ seen
+        kind = int(kinds.argmax())
+        if score[i] + kinds[kind] > entering[j]:
+            entering[j], back[j] = score[i] + kinds[kind], (i, kind)
+    settle(len(tokens))
+    spans, j = [], len(tokens)
     while j > 0:
         if back[j] is None:
             j -= 1
         else:
             i, kind = back[j]
-            # The segment's end is the end of its last token.
-            spans.append((kind, lattice.bounds[i], lattice.bounds[j]))
+            spans.append((kind, tokens[i][0], tokens[j - 1][1]))
             j = i
     return spans[::-1]
 
@@ -232,10 +252,9 @@ def find_spans(text: str, weights: np.ndarray) -> list[tuple[int, int, int, bool
             ends.append(b)
     added = set()
     for start, end in stretches(text):
-        for at in range(start, end, 4000):   # a longer stretch is read in pieces
-            for kind, a, b in best(Lattice(text, at, min(end, at + 4000)), weights):
-                if bisect_left(begins, b) == bisect_right(ends, a):
-                    added.add((kind, a, b, False))
+        for kind, a, b in best(text, start, end, weights):
+            if bisect_left(begins, b) == bisect_right(ends, a):
+                added.add((kind, a, b, False))
     return sorted([(*s, True) for s in spans] + list(added))
 
 

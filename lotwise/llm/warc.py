@@ -17,6 +17,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from math import ceil
 
 import pyarrow as pa
 from pyarrow import fs
@@ -160,7 +161,10 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     kinds = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
     schema = pa.schema([(name, kinds[kind]) for name, kind in (field.split() for field in RECORD.split(", "))])
     part = F.floor(F.col("offset") / MOST_FETCHED)
-    ranges = index.select("archive", "offset", "length").repartition("archive", part).sortWithinPartitions("archive", "offset")
+    # The index is small, what it points at is not: the number of tasks follows the bytes to fetch.
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, 2 * ceil(size / MOST_FETCHED))
+    ranges = index.select("archive", "offset", "length").repartition(tasks, "archive", part).sortWithinPartitions("archive", "offset")
     return ranges.mapInArrow(fetch, RECORD)
 
 

@@ -40,6 +40,10 @@ def test_random_field_finds_what_patterns_lose(spark):
     assert found[240] == found[244] == [("ip", "10.20.30.40", True), ("phone", "+1 (234) 555-1234", False)]
     assert found[241] == found[242] == found[243] == []
     assert all([s[:2] for s in found[k] if s[2]] == plain(texts[k]) for k in range(240))
+    entity = "+1 (234) 555-1234 10.20.30.40"
+    for before in (10, 1995, 3985, 3995, 8000):   # one stretch, however long, is read as a whole
+        spans = personal_data.find_spans("-" * before + entity, weights)
+        assert [(k, a - before, b - before, p) for k, a, b, p in spans] == [(1, 18, 29, True), (3, 0, 17, False)]
     assert sum(len(found[k]) for k in range(240)) == 240
 
 

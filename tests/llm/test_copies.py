@@ -85,6 +85,21 @@ def test_edits():
     assert line_dedup.edits(b"abcdef", b"uvwxyz", 2) > 2
 
 
+def test_quick_search_never_finds_too_few_edits():
+    draw, found = random.Random(2), 0
+    for k in range(300):   # made-up lines with words replaced, dropped or cut short
+        line = words(k, draw.randint(1, 40))
+        parts = line.split()
+        for at in draw.sample(range(len(parts)), min(len(parts), k % 5)):
+            parts[at] = draw.choice(["", "other", parts[at][1:]])
+        a, b, most = line.encode(), " ".join(parts).encode(), len(line) // 10
+        exact, quick = line_dedup.edits(a, b, most), line_dedup.edits_at_most(a, b, most)
+        assert quick > most or exact <= quick
+        found += quick <= most
+    assert found > 100
+    assert line_dedup.edits_at_most(b"", b"", 0) == 0 and line_dedup.edits_at_most(b"", b"abc", 9) == 3
+
+
 def test_repeated_lines(spark):
     long_line = words(1, 150)
     close = long_line.replace(long_line.split()[70], long_line.split()[70] + "x", 1)

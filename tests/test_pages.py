@@ -2,9 +2,11 @@
 
 from datetime import date, datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from lotwise.functions import html as H
 from lotwise.functions.html import detail_fragments, listing_first_link
 from lotwise.games import MAX3D, MAX3DPLUS, MAX3DPRO, MEGA, POWER
 from lotwise.operators import pages as P
@@ -56,6 +58,20 @@ def test_fragments_of_three_digit_page():
     assert rows[1]["spans"] == [] and rows[1]["result_text"].split() == ["011", "222", "333", "444"]
 
 
+def test_fragments_of_a_large_batch_come_a_few_pages_at_a_time():
+    pages = [power_page(balls=f"<span>{k:012d}</span>") for k in range(3 * H.PIECE + 1)] + [None]
+    pieces = list(H._detail_fragments_udf.func(iter([pa.array(pages), pa.array([], pa.string())])))
+    assert max(map(len, pieces)) <= H.PIECE
+    found = [row and row["ball_text"].strip() for piece in pieces for row in piece.to_pylist()]
+    assert found == [f"{k:012d}" for k in range(3 * H.PIECE + 1)] + [None]
+
+
+def test_irregular_markup_gives_the_same_fragments():
+    page = power_page() + DIGITS
+    assert H._regular_document(page) is not None and H._regular_document(page + "<br/>") is None
+    assert detail_fragments(page) == detail_fragments(page + "<br/>")
+
+
 def test_listing_first_link_not_largest():
     html = "<table><tbody><tr><td><a>\n 00042 </a></td></tr><tr><td><a>00099</a></td></tr></tbody></table>"
     assert listing_first_link(html).strip() == "00042"

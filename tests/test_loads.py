@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+import threading
 from datetime import date, datetime
 
 import pytest
@@ -13,6 +14,7 @@ from lotwise.operators.upsert import upsert_draws, upsert_prizes
 from lotwise.operators.worklist import draw_id_range, missing_draw_ids
 from lotwise.plans import corrections, ingest, jobs
 from lotwise.plans.load import LOG, chosen_pages, parsed_rows, rejects, run_load, select_pages
+from lotwise.session import side_by_side
 from lotwise.sources.store import TableStore
 from lotwise.sources.tables import SCHEMAS, read_table
 
@@ -271,6 +273,26 @@ def test_yearly_loads_go_on_where_the_last_one_stopped(spark, store):
     assert sum(r["loaded"] for r in again) == 0 and again[-4]["all_rejects"] == 1
 
 
+def test_a_yearly_load_looks_for_new_pages_once(spark, store, monkeypatch):
+    log = fetches(spark, [("power", 1, ball_page(1, "2/1/2024")), ("mega", 1, ball_page(1, "3/1/2024", special=""))])
+    appended, append = [], TableStore.append
+    monkeypatch.setattr(TableStore, "append", lambda self, name, rows: appended.append(name) or append(self, name, rows))
+    runs = jobs.yearly_loads(store, listing(spark, {"power": 1, "mega": 1}), log).collect()
+    assert sum(r["loaded"] for r in runs) == 2 and appended == [LOG]
+
+
+def test_families_load_side_by_side(spark):
+    together = threading.Barrier(3, timeout=60)
+    assert side_by_side(spark, lambda k: (together.wait() >= 0, spark.range(k).count()), (1, 2, 3)) == [(True, 1), (True, 2), (True, 3)]
+
+
+def test_tables_committed_at_the_same_time_all_count(spark, store):
+    names = ["power_draws", "mega_draws", "max3d_prizes", "max3dpro_prizes"]
+    side_by_side(spark, lambda table: [store.commit({table: {k: f"{table}/{k}"}}) for k in range(5)], names)
+    stored = TableStore.open(spark, store.root, ())
+    assert all(set(stored.parts(table)) == set(range(5)) for table in names)
+
+
 def test_repair_removes_what_no_reload_removes(spark, store):
     log = fetches(spark, [("power", k, ball_page(k, "2/1/2024")) for k in (1, 2)])
     run_load(store, log, "power")

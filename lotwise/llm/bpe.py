@@ -37,6 +37,8 @@ from lotwise.sources.tables import table_path
 WORD_CACHE = 200_000
 #: Arcs whose state is remembered likewise.
 ARC_CACHE = 50_000
+#: Texts whose ids or letters a task holds at a time; ids take more room than the text.
+PIECE = 256
 #: Text up to this character is split by a pattern of plain character sets.
 LAST_FAST_CHAR = 0x52F
 #: The state before any token; the others are named by the token that leads there.
@@ -245,15 +247,16 @@ class Tokenizer:
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             codec = _codec(shared.value)
             try:
-                for texts in batches:
+                for texts in _pieces(batches):
                     yield pa.array([codec.encode(t or "") for t in _strings(texts)], pa.binary())
             finally:   # the worker may go on with other work
                 codec.forget()
 
         @F.arrow_udf("string")
-        def decode(ids: pa.Array) -> pa.Array:
+        def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             codec = _codec(shared.value)
-            return pa.array([codec.decode(i.as_py() or b"") for i in ids], pa.string())
+            for ids in _pieces(batches):
+                yield pa.array([codec.decode(i or b"") for i in _strings(ids)], pa.string())
 
         self._encode, self._decode = encode.asNondeterministic(), decode.asNondeterministic()
 
@@ -266,6 +269,13 @@ class Tokenizer:
         return self._decode(ids)
 
 
+def _pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The same values in arrays of at most PIECE; an empty batch stays one."""
+    for batch in batches:
+        for begin in range(0, max(len(batch), 1), PIECE):
+            yield batch.slice(begin, PIECE)
+
+
 def _strings(column: pa.Array):
     """The values one at a time, so that only one text is held twice."""
     return (value.as_py() for value in column)

@@ -2,6 +2,7 @@ import os
 import random
 import struct
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,6 +73,13 @@ def test_tokens_of_a_table(spark, vocabulary):
     assert documents(spark, []).select(tokenizer.encode(F.col("text"))).count() == 0
 
 
+def test_ids_are_handed_over_a_few_texts_at_a_time(spark, vocabulary):
+    texts = pa.array(["Hello world", None] * bpe.PIECE)
+    encode = bpe.Tokenizer(spark, vocabulary)._encode.func
+    sizes = [len(ids) for ids in encode(iter([texts, texts.slice(0, 0), texts.slice(0, 3)]))]
+    assert sizes == [bpe.PIECE, bpe.PIECE, 0, 3]
+
+
 def test_two_merges_into_one_token_are_refused():
     vocab = {"a": 0, "b": 1, "c": 2, "ab": 3, "bc": 4, "abc": 5}
     with pytest.raises(ValueError):

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from lotwise.functions import html as H
 from lotwise.functions.html import detail_fragments, listing_first_link
-from lotwise.games import MAX3D, MAX3DPLUS, MAX3DPRO, MEGA, POWER
+from lotwise.games import CURRENCY_WORD, MAX3D, MAX3DPLUS, MAX3DPRO, MEGA, POWER
 from lotwise.operators import pages as P
+from lotwise.plans.load import parsed_rows
 from lotwise.sources.tables import SCHEMAS
 
 TITLE = '<div class="chitietketqua_title"><h5>Draw <b>#00042</b> date <b>{d}</b></h5></div>'
@@ -160,3 +161,9 @@ def test_three_digit_games_split_and_blank(spark):
         log(spark, [("max3dpro", 1, 200, TITLE.format(d="1/2/2024") + DIGITS, None)]))), "max3dpro")), MAX3DPRO)
     first = pro.filter(F.col("prize") == "Special Prize").collect()[0]
     assert (first["result_1"], first["result_2"], first["result_3"]) == ("007", "120", "")
+
+
+def test_each_amount_is_cleaned_once(spark):
+    rows = parsed_rows(log(spark, [("power", 42, 200, power_page(), None)]))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(f" {CURRENCY_WORD},") == 6   # counts and values of three kinds of pages

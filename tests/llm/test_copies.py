@@ -1,6 +1,7 @@
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,6 +101,13 @@ def test_quick_search_never_finds_too_few_edits():
     assert line_dedup.edits_at_most(b"", b"", 0) == 0 and line_dedup.edits_at_most(b"", b"abc", 9) == 3
 
 
+def test_bits_of_fifteen_rows_are_counted():
+    rows = np.random.default_rng(1).integers(0, 1 << 64, (15, 40, 2), np.uint64)
+    rows[:, 0], rows[:, 1] = ~np.uint64(0), 0
+    counted = np.unpackbits(rows.view(np.uint8), axis=2).sum(axis=0)
+    assert (line_dedup._counts(rows) == counted).all() and counted.max() == 15
+
+
 def test_repeated_lines(spark):
     long_line = words(1, 150)
     close = long_line.replace(long_line.split()[70], long_line.split()[70] + "x", 1)

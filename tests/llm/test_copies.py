@@ -101,6 +101,35 @@ def test_quick_search_never_finds_too_few_edits():
     assert line_dedup.edits_at_most(b"", b"", 0) == 0 and line_dedup.edits_at_most(b"", b"abc", 9) == 3
 
 
+def test_edits_of_many_pairs_at_once():
+    draw, pairs = random.Random(6), []
+    for k in range(150):   # made-up lines with letters replaced, dropped or added
+        line = words(k, draw.randint(1, 60))
+        changed = list(line)
+        for _ in range(draw.randint(0, len(line) // 6)):
+            changed[draw.randrange(len(line))] = draw.choice(["", "x", "yz"])
+        pairs.append((line.encode(), "".join(changed).encode()))
+    pairs += [(b"", b""), (b"", b"abc"), (b"abc", b"")]
+    most = np.array([max(len(a), len(b)) // 10 for a, b in pairs])
+    expected = [line_dedup.edits(a, b, m) <= m for (a, b), m in zip(pairs, most.tolist())]
+    assert line_dedup.edits_within(pairs, most).tolist() == expected and 30 < sum(expected) < 130
+
+
+def test_connected_lines_name_their_set_alike():
+    entries = np.zeros(5, line_dedup.ENTRY)
+    entries["run"], entries["id"] = [7, 7, 7, 7, 8], [11, 12, 13, 14, 15]
+    entries["size"] = [100, 108, 116, 300, 100]   # the first is close to the second, and that to the third
+    found, sums = line_dedup._met(entries)
+    assert found["id"].tolist() == [11, 12, 13] and len(set(sums.tolist())) == 1
+
+
+@pytest.mark.parametrize("size", [20, 50, 100])
+def test_runs_are_shared_by_lines_of_almost_one_length(size):
+    line = words(3, 60).encode()
+    _, own, hashes, _ = line_dedup.line_runs(line[:size - 1] + b"\n" + line[:size + 1])
+    assert set(hashes[own == 0].tolist()) & set(hashes[own == 1].tolist())
+
+
 def test_bits_of_fifteen_rows_are_counted():
     rows = np.random.default_rng(1).integers(0, 1 << 64, (15, 40, 2), np.uint64)
     rows[:, 0], rows[:, 1] = ~np.uint64(0), 0
